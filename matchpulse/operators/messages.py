@@ -82,7 +82,7 @@ def audit(decoded: DataFrame) -> DataFrame:
     counted = decoded.select(
         "sequence_number", "enqueued_time", "body", "status",
         F.when(ok, F.size("lines")).alias("lines"),
-        F.when(ok, F.size(F.filter("lines", lambda x: F.trim(x["line"], " \t\r") == "[]"))).alias("empty_lines"),
+        F.when(ok, F.size(F.filter("lines", lambda x: x["line"].rlike(r"^\s*\[\]\s*$")))).alias("empty_lines"),
         F.when(ok, F.aggregate("lines", F.lit(0), lambda acc, x: acc + F.size(x["elements"]))).alias("rows"))
     w = (Window.partitionBy(F.sha2("body", 256), "body")
          .orderBy("enqueued_time", "sequence_number").rowsBetween(Window.unboundedPreceding, -1))

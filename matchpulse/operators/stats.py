@@ -201,23 +201,21 @@ def orphan_rows(processed: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def late_rows(processed: DataFrame, window_seconds: int = 300, delay_seconds: int = 60,
-              buckets: int | None = None) -> DataFrame:
+              bucket_width: int = 1 << 20) -> DataFrame:
     """Rows arriving after their window closed under a watermark of max time seen minus delay.
 
     The running maximum over sequence order is computed without a single-task window:
-    rows are range-partitioned on the sequence number, each range's maximum is combined
-    into a prefix over the (few) ranges, and a per-range running window adds the rest.
+    sequence numbers are cut into fixed-width ranges (at most ``bucket_width`` rows each,
+    as sequence numbers are unique), each range's maximum is combined into a prefix over
+    the ranges, and a running window inside each range adds the rest.
     """
-    spark = processed.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (processed.select("sequence_number", "enqueued_time", "idEvent", "category")
-              .repartitionByRange(n, "sequence_number")
-              .withColumn("_b", F.spark_partition_id()))
-    per_bucket = ranged.groupBy("_b").agg(F.max("enqueued_time").alias("_bmax"))
+    rows = processed.select("sequence_number", "enqueued_time", "idEvent", "category").withColumn(
+        "_b", F.floor(F.col("sequence_number") / F.lit(bucket_width)))
+    per_bucket = rows.groupBy("_b").agg(F.max("enqueued_time").alias("_bmax"))
     prior = per_bucket.select("_b", F.max("_bmax").over(
         Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_prior"))
     local = Window.partitionBy("_b").orderBy("sequence_number").rowsBetween(Window.unboundedPreceding, -1)
-    seen = ranged.withColumn("_local", F.max("enqueued_time").over(local)).join(F.broadcast(prior), "_b")
+    seen = rows.withColumn("_local", F.max("enqueued_time").over(local)).join(prior, "_b")
     wm = F.greatest("_prior", "_local") - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(delay_seconds))
     out = seen.withColumn("watermark", wm).withColumn("window_end", window_end("enqueued_time", window_seconds))
     return out.filter(F.col("watermark").isNotNull() & (F.col("window_end") <= F.col("watermark"))).select(

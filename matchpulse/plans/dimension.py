@@ -75,8 +75,8 @@ FROM f JOIN t h ON f.idHomeTeam = h.idTeam JOIN t a ON f.idAwayTeam = a.idTeam
 MATCH_SEARCH_QUERIES_SQL = f"""
 WITH m AS ({MATCH_DIMENSION_SQL})
 SELECT idEvent,
-       coalesce(array_to_string(list_transform(list_filter(string_split(keywords, ','), k -> k <> ''),
-                                              k -> '(' || k || ')'), ' OR '), '') AS query
+       coalesce(array_to_string(list_transform(list_filter(string_split(keywords, ','), lambda k: k <> ''),
+                                              lambda k: '(' || k || ')'), ' OR '), '') AS query
 FROM m
 """
 

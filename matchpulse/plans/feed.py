@@ -77,26 +77,31 @@ def paged_search_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 # DuckDB SQL checks.
 FEED_QUALITY_SQL = """
-WITH k AS (
-  SELECT line,
+WITH v AS (
+  SELECT line, CASE WHEN ltrim(line, ' \t\n\r') LIKE '{%' AND json_valid(line) THEN line END AS j
+  FROM feed_lines),
+k AS (
+  SELECT line, j,
     CASE WHEN regexp_matches(line, '^\\s*$') THEN 'blank'
-         WHEN NOT (ltrim(line, ' \t\n\r') LIKE '{%' AND json_valid(line)) THEN 'malformed'
-         WHEN json_exists(line, '$.delete') THEN 'delete'
-         WHEN json_exists(line, '$.limit') THEN 'limit'
-         WHEN json_type(line, '$.text') = 'VARCHAR' THEN 'post'
+         WHEN j IS NULL THEN 'malformed'
+         WHEN json_exists(j, '$.delete') THEN 'delete'
+         WHEN json_exists(j, '$.limit') THEN 'limit'
+         WHEN json_type(j, '$.text') = 'VARCHAR' THEN 'post'
          ELSE 'other' END AS kind
-  FROM feed_lines)
+  FROM v)
 SELECT kind, count(*) AS lines, count(DISTINCT line) AS distinct_lines,
-       CASE WHEN kind = 'post' THEN count(DISTINCT CASE WHEN json_type(line, '$.id_str') = 'VARCHAR'
-                                                        THEN line ->> '$.id_str' END) END AS distinct_ids
+       CASE WHEN kind = 'post' THEN count(DISTINCT CASE WHEN json_type(j, '$.id_str') = 'VARCHAR'
+                                                        THEN j ->> '$.id_str' END) END AS distinct_ids
 FROM k GROUP BY kind
 """
 
 DEDUPE_AGAINST_LEDGER_SQL = """
-WITH p AS (
-  SELECT received_at, line, line ->> '$.id_str' AS id_str FROM feed_lines
-  WHERE ltrim(line, ' \t\n\r') LIKE '{%' AND json_valid(line)
-    AND json_type(line, '$.text') = 'VARCHAR' AND json_type(line, '$.id_str') = 'VARCHAR'),
+WITH v AS (
+  SELECT received_at, line, CASE WHEN ltrim(line, ' \t\n\r') LIKE '{%' AND json_valid(line) THEN line END AS j
+  FROM feed_lines),
+p AS (
+  SELECT received_at, line, j ->> '$.id_str' AS id_str FROM v
+  WHERE json_type(j, '$.text') = 'VARCHAR' AND json_type(j, '$.id_str') = 'VARCHAR'),
 n AS (SELECT * FROM p WHERE id_str NOT IN (SELECT value FROM seen_ids))
 SELECT id_str, received_at, line FROM (
   SELECT *, row_number() OVER (PARTITION BY id_str ORDER BY received_at, line) AS rn FROM n) WHERE rn = 1

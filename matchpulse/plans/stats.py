@@ -102,8 +102,8 @@ b AS (
   SELECT p.*, m.homeTeamName, m.awayTeamName,
          CASE WHEN regexp_matches(p.retweet_count, '^\\s*[0-9]+\\s*$') THEN TRY_CAST(trim(p.retweet_count) AS BIGINT) END AS rts,
          CASE WHEN regexp_matches(p.favorite_count, '^\\s*[0-9]+\\s*$') THEN TRY_CAST(trim(p.favorite_count) AS BIGINT) END AS favs,
-         CAST(coalesce(len(list_filter(string_split(m.homeTeamName, ' '), w -> w <> '' AND contains(lower(p.full_text), lower(w)))) > 0, false) AS INT) AS home_hit,
-         CAST(coalesce(len(list_filter(string_split(m.awayTeamName, ' '), w -> w <> '' AND contains(lower(p.full_text), lower(w)))) > 0, false) AS INT) AS away_hit,
+         CAST(coalesce(len(list_filter(string_split(m.homeTeamName, ' '), lambda w: w <> '' AND contains(lower(p.full_text), lower(w)))) > 0, false) AS INT) AS home_hit,
+         CAST(coalesce(len(list_filter(string_split(m.awayTeamName, ' '), lambda w: w <> '' AND contains(lower(p.full_text), lower(w)))) > 0, false) AS INT) AS away_hit,
          make_timestamp(((epoch_us(p.enqueued_time) - 1) // 300000000 + 1) * 300000000) AS WindowEnd
   FROM processed_posts p JOIN m ON p.idEvent = m.idEvent
   WHERE p.category = 'Football'),
@@ -127,15 +127,16 @@ FROM g JOIN m ON g.idEvent = m.idEvent
 """)
 
 MATCH_SENTIMENT_SHARE_SQL = _with_dim("""
-b AS (SELECT p.* FROM processed_posts p WHERE p.category = 'Football' AND p.idEvent IN (SELECT idEvent FROM m))
-SELECT idEvent AS match_id, count(*) AS rows,
-       count(*) FILTER (WHERE positive + neutral + negative = 1) AS scored,
-       count(*) FILTER (WHERE positive = 1) AS positive, count(*) FILTER (WHERE neutral = 1) AS neutral,
-       count(*) FILTER (WHERE negative = 1) AS negative,
-       CASE WHEN scored > 0 THEN positive / scored END AS positive_share,
+b AS (SELECT p.* FROM processed_posts p WHERE p.category = 'Football' AND p.idEvent IN (SELECT idEvent FROM m)),
+c AS (SELECT idEvent AS match_id, count(*) AS rows,
+             count(*) FILTER (WHERE positive + neutral + negative = 1) AS scored,
+             count(*) FILTER (WHERE positive = 1) AS positive, count(*) FILTER (WHERE neutral = 1) AS neutral,
+             count(*) FILTER (WHERE negative = 1) AS negative
+      FROM b GROUP BY idEvent)
+SELECT *, CASE WHEN scored > 0 THEN positive / scored END AS positive_share,
        CASE WHEN scored > 0 THEN neutral / scored END AS neutral_share,
        CASE WHEN scored > 0 THEN negative / scored END AS negative_share
-FROM b GROUP BY idEvent
+FROM c
 """)
 
 LANGUAGE_MIX_SQL = _with_dim("""
