@@ -33,9 +33,13 @@ def count_found(text: Column, terms: Column) -> Column:
     return F.size(F.filter(terms, lambda t: text.contains(t)))
 
 
-def lexicon_score(text: Column | str, on_terms: Column, off_terms: Column) -> Column:
-    """On-topic entries found minus off-topic entries found, in normalised text; null text scores 0."""
-    norm = normalize(text)
+def lexicon_score(normalized: Column | str, on_terms: Column, off_terms: Column) -> Column:
+    """On-topic entries found minus off-topic entries found; null text scores 0.
+
+    ``normalized`` must already be a column of normalised text (see :func:`normalize`):
+    an expression referenced inside the per-term lambda would be re-evaluated per term.
+    """
+    norm = _col(normalized)
     score = count_found(norm, on_terms) - count_found(norm, off_terms)
     return F.coalesce(score, F.lit(0)).cast("int")
 
@@ -44,9 +48,12 @@ def topic_label(score: Column, on_label: str = "Football", off_label: str = "Non
     return F.when(score > 0, F.lit(on_label)).otherwise(F.lit(off_label))
 
 
-def team_mentioned(text: Column | str, team_name: Column | str) -> Column:
-    """1 when any non-empty space-separated word of the team name occurs in the text, case-insensitively."""
-    low = F.lower(_col(text))
+def team_mentioned(lower_text: Column | str, team_name: Column | str) -> Column:
+    """1 when any non-empty space-separated word of the team name occurs in the text, case-insensitively.
+
+    ``lower_text`` is a column holding the lower-cased text.
+    """
+    low = _col(lower_text)
     words = F.filter(F.split(_col(team_name), " "), lambda w: w != "")
     hit = F.exists(words, lambda w: low.contains(F.lower(w)))
     return F.coalesce(hit, F.lit(False)).cast("int")

@@ -32,8 +32,9 @@ def with_team_hits(rows: DataFrame, matches: DataFrame) -> DataFrame:
     """Inner-join rows to the match names on the exact match id and flag team mentions."""
     names = matches.select(F.col("idEvent").alias("_mid"), "homeTeamName", "awayTeamName")
     return (rows.join(names, F.col("idEvent") == F.col("_mid"), "inner").drop("_mid")
-            .withColumn("home_hit", team_mentioned("full_text", "homeTeamName"))
-            .withColumn("away_hit", team_mentioned("full_text", "awayTeamName")))
+            .withColumn("_low", F.lower("full_text"))
+            .withColumn("home_hit", team_mentioned("_low", "homeTeamName"))
+            .withColumn("away_hit", team_mentioned("_low", "awayTeamName")).drop("_low"))
 
 
 def engagement_aggs(prefix: str = "match_") -> list:
