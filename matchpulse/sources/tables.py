@@ -10,6 +10,23 @@ FEED_TABLES = (
 )
 
 
+# Post-stream tables carry per-row JSON parsing and text matching; dimension feeds are small.
+STREAM_TABLES = ("feed_lines", "raw_messages", "processed_posts", "tagged_messages", "labelled_posts")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the cluster's cores when it yields fewer partitions.
+
+    Large inputs already split into many partitions and pass through unchanged; a small
+    file (one row group, one task) would otherwise run all its per-row work on one core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one landed table (``<root>/<name>.parquet``)."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in STREAM_TABLES else df
