@@ -121,51 +121,57 @@ PACKED_SCHEMA = T.StructType([
 ])
 
 
-def _pack_group(max_bytes: int):
-    def pack(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["t", "line"], kind="stable")
-        out = []
+def _packer(max_bytes: int, max_micros: int):
+    def pack_partition(batches):
         lines: list[str] = []
         times: list = []
         rows = 0
         body = b""
+        out = []
 
-        def flush():
+        def close():
             if lines:
-                out.append((body, min(times), max(times), len(lines), rows))
-
-        for line, t, n in zip(pdf["line"], pdf["t"], pdf["n"]):
-            candidate = gzip.compress(("\n".join(lines + [line]) + "\n").encode("utf-8"), mtime=0)
-            if lines and len(candidate) > max_bytes:
-                flush()
-                lines, times, rows = [], [], 0
-                candidate = gzip.compress((line + "\n").encode("utf-8"), mtime=0)
-            lines.append(line)
-            times.append(t)
-            rows += int(n)
-            body = candidate
-        flush()
-        return pd.DataFrame(out, columns=["body", "first_time", "last_time", "posts", "rows"])
-    return pack
+                out.append((body, times[0], times[-1], len(lines), rows))
+
+        for pdf in batches:
+            for line, t, n in zip(pdf["line"], pdf["t"], pdf["n"]):
+                candidate = gzip.compress(("\n".join(lines + [line]) + "\n").encode("utf-8"), mtime=0)
+                too_late = bool(lines) and (t - times[0]) / pd.Timedelta(microseconds=1) >= max_micros
+                if lines and (too_late or len(candidate) > max_bytes):
+                    close()
+                    lines, times, rows = [], [], 0
+                    candidate = gzip.compress((line + "\n").encode("utf-8"), mtime=0)
+                lines.append(line)
+                times.append(t)
+                rows += int(n)
+                body = candidate
+            if out:
+                yield pd.DataFrame(out, columns=["body", "first_time", "last_time", "posts", "rows"])
+                out = []
+        close()
+        if out:
+            yield pd.DataFrame(out, columns=["body", "first_time", "last_time", "posts", "rows"])
+    return pack_partition
 
 
 def pack(rows: DataFrame, post_keys: tuple, time_col: str, max_bytes: int = 1024,
-         max_seconds: int = 1) -> DataFrame:
+         max_seconds: int = 1, partitions: int | None = None) -> DataFrame:
     """Batch attributed rows into gzipped bodies, one JSON array line per post.
 
-    Posts are cut into bodies in time order: a body's posts share one ``max_seconds``
-    slot of their times (so they lie within ``max_seconds``), and its compressed size
-    stays within ``max_bytes`` unless it holds a single post.  The slot is the grouping
-    key, so no group outgrows the posts of one slot.
+    Posts are range-partitioned and sorted by time, then each partition is cut into
+    bodies in order: a body closes when its next post would be ``max_seconds`` or more
+    after its first, or would push its compressed size over ``max_bytes`` (a single
+    post is always accepted).  A partition boundary also closes a body, so every body
+    holds posts consecutive in time, and no task holds more than one time range.
     """
+    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     elem = F.struct(*[F.col(c) for c in ELEMENT_SCHEMA.fieldNames()])
     posts = rows.groupBy(*post_keys).agg(
         F.min(time_col).alias("t"),
         F.to_json(F.collect_list(elem)).alias("line"),
         F.count(F.lit(1)).alias("n"))
-    slot = F.floor(F.unix_micros("t") / F.lit(max_seconds * 1_000_000))
-    return posts.withColumn("_slot", slot).groupBy("_slot").applyInPandas(
-        _pack_group(max_bytes), PACKED_SCHEMA)
+    ordered = posts.repartitionByRange(n, "t").sortWithinPartitions("t", "line")
+    return ordered.mapInPandas(_packer(max_bytes, max_seconds * 1_000_000), PACKED_SCHEMA)
 
 
 def element_json(full_tweet, event_id, full_text, retweet_count, favorite_count) -> str:

@@ -11,7 +11,7 @@ FEED_TABLES = (
 
 
 # Post-stream tables carry per-row JSON parsing and text matching; dimension feeds are small.
-STREAM_TABLES = ("feed_lines", "raw_messages", "processed_posts", "tagged_messages", "labelled_posts")
+STREAM_TABLES = ("feed_lines", "raw_messages", "processed_posts", "tagged_messages")
 
 
 def spread(df: DataFrame) -> DataFrame:
