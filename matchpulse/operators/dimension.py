@@ -70,7 +70,8 @@ def join_teams(fixtures: DataFrame, teams: DataFrame) -> DataFrame:
 def build_matches(fixture_feed: DataFrame, team_feed: DataFrame) -> DataFrame:
     """The current match dimension: every fixture ever listed, from its latest pull,
     joined to each team's latest pull."""
-    fixtures = latest_per_key(fixture_feed.select("idEvent", *FIXTURE_ATTRIBUTES, "pulled_at"), "idEvent")
+    fixtures = latest_per_key(fixture_feed.select("idEvent", "strEvent", "dateEvent", "strThumb", "strReferee",
+                                                  "idHomeTeam", "idAwayTeam", "pulled_at"), "idEvent")
     teams = latest_per_key(team_feed.select("idTeam", "strTeam", "strTeamBadge", "strStadium", "pulled_at"),
                            "idTeam")
     return join_teams(fixtures, teams).select(*MATCH_COLUMNS)
