@@ -171,3 +171,13 @@ def test_tagged_property_cleanup(spark):
                                  "sequence_number long, properties map<string,string>, body binary")
     out = MS.tagged_posts(msgs).collect()
     assert [(r.event_id, r.full_text, r.retweet_count) for r in out] == [("12_X", "t", None)]
+
+
+def test_dimension_snapshot_round_trip(spark, data_root, tmp_path):
+    from matchpulse.plans.dimension import current_matches
+    from matchpulse.sources.files import read_latest_snapshot, write_dimension_snapshot
+    m = current_matches(spark, data_root)
+    write_dimension_snapshot(m, str(tmp_path), dt.date(2026, 3, 1))
+    write_dimension_snapshot(m.limit(3), str(tmp_path), dt.date(2026, 3, 2))
+    back = read_latest_snapshot(spark, str(tmp_path), D.MATCH_COLUMNS + ("absent",))
+    assert back.count() == 3 and back.filter(F.col("absent").isNotNull()).count() == 0
