@@ -27,7 +27,7 @@ def read_api_payloads(spark: SparkSession, path: str, **kwargs) -> DataFrame:
 
     The file's modification time stands in for the pull time when none is given.
     """
-    docs = (spark.read.option("wholetext", True).text(path)
+    docs = (spark.read.text(path, wholetext=True)
             .select(F.col("value").alias("document"),
                     F.col("_metadata.file_modification_time").alias("pulled_at")))
     return explode_payloads(docs, **kwargs)

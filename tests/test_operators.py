@@ -181,3 +181,11 @@ def test_dimension_snapshot_round_trip(spark, data_root, tmp_path):
     write_dimension_snapshot(m.limit(3), str(tmp_path), dt.date(2026, 3, 2))
     back = read_latest_snapshot(spark, str(tmp_path), D.MATCH_COLUMNS + ("absent",))
     assert back.count() == 3 and back.filter(F.col("absent").isNotNull()).count() == 0
+
+
+def test_alias_file_numbers_lines_in_order(spark, tmp_path):
+    from matchpulse.sources.files import read_alias_file
+    f = tmp_path / "aliases.txt"
+    f.write_text("Oak,Acorns\n\nElm, Trees,\n", encoding="utf-8")  # made-up team names
+    rows = [(r.line_no, r.line) for r in read_alias_file(spark, str(f)).orderBy("line_no").collect()]
+    assert rows == [(1, "Oak,Acorns"), (2, ""), (3, "Elm, Trees,")]
