@@ -4,7 +4,7 @@ A raw-topic body is gzip of text lines; each line is a JSON array of attributed
 (one per match the post was attributed to), or a bare object standing for an array of
 one.  Only the gzip codec runs in Python (an Arrow-batched pandas UDF); splitting,
 parsing and validation are Spark array and JSON expressions over one message per row,
-so a message is judged whole without any shuffle.
+so a message is checked whole without any shuffle.
 """
 
 from __future__ import annotations
