@@ -16,7 +16,7 @@ ADDED = ("text_sha256", "keep_id", "group_size")
 
 
 def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 salts: int = 32) -> DataFrame:
+                 salts: int = 16) -> DataFrame:
     """Add to each document its text's digest, the id that stays, and the number of equal texts.
 
     Texts are equal when they agree after lower-casing A-Z; null counts as empty.  The largest
@@ -27,11 +27,13 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     docs = docs.drop(*ADDED)
     text = ascii_lower(F.coalesce(F.col(text_col), F.lit("")))
     keyed = docs.withColumn("text_sha256", F.sha2(text, 256))
-    repeated = keyed.groupBy("text_sha256").count().filter("count > 1").select("text_sha256")
-    # Only texts whose digest repeats are compared; the others have no copy.
-    copies = keyed.join(repeated, "text_sha256", "left_semi").select(
-        "text_sha256", text.alias("content"), F.col(id_col).alias("id"),
-        F.pmod(F.xxhash64(id_col), F.lit(salts)).alias("salt"))
+    # Only texts whose digest repeats are compared; the others have no copy.  The salt spreads a text with very
+    # many copies from here on.
+    repeated = keyed.groupBy("text_sha256").count().filter("count > 1").select(
+        "text_sha256", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).cast("long").alias("salt"))
+    copies = keyed.select(
+        "text_sha256", F.pmod(F.xxhash64(id_col), F.lit(salts)).alias("salt"), text.alias("content"),
+        F.col(id_col).alias("id")).join(repeated, ["text_sha256", "salt"], "left_semi")
     salted = copies.groupBy("text_sha256", "salt", "content").agg(
         F.max("id").alias("id"), F.count("*").alias("n"))
     groups = salted.groupBy("text_sha256", "content").agg(F.max("id").alias("id"), F.sum("n").alias("n"))
