@@ -30,7 +30,7 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     # Only texts whose digest repeats are compared; the others have no copy.  The salt spreads a text with very
     # many copies from here on.
     repeated = keyed.groupBy("text_sha256").count().filter("count > 1").select(
-        "text_sha256", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).cast("long").alias("salt"))
+        "text_sha256", F.explode(F.array(*(F.lit(s).cast("long") for s in range(salts)))).alias("salt"))
     copies = keyed.select(
         "text_sha256", F.pmod(F.xxhash64(id_col), F.lit(salts)).alias("salt"), text.alias("content"),
         F.col(id_col).alias("id")).join(repeated, ["text_sha256", "salt"], "left_semi")
