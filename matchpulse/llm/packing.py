@@ -48,7 +48,7 @@ def tokenised(docs: DataFrame, vocabulary: str, window: int, end_id: int = 1, id
 
     with arrow_rows(docs, 200):
         return stored(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInPandas(
-            run, "doc long, ids binary, n long, part int, length_bin int, rest_rank long, full_rank long"), "tokens")
+            run, "doc long, ids binary, n long, part int, length_bin int, rest_rank long, full_rank long"), "tokens", "zstd")
 
 
 def combinations_of(total: int) -> np.ndarray:
@@ -169,11 +169,13 @@ def pack(tokens: DataFrame, window: int, carry: Mapping[str, Column] | None = No
     pieces = pieces.select(
         "doc", "start", "length", F.col("n").alias("doc_tokens"), "length_bin", "rank", "full",
         *(c.alias(name) for name, c in carry.items()))
-    rest = F.col("length") < window
-    placed = pieces.withColumn("sequence_id", F.when(
-        rest, window_of(F.when(rest, F.col("length_bin")).otherwise(1), F.when(rest, F.col("rank")).otherwise(0))
-    ).otherwise(F.col("full") + packed))
+    named = ["doc", "start", "length", "doc_tokens", "sequence_id", "offset", *carry]
+    # A piece that fills a window needs no neighbours, so its ids stay where they are.
+    whole = pieces.filter(F.col("length") == window).withColumns(
+        {"sequence_id": F.col("full") + packed, "offset": F.lit(0).cast("long")})
     earlier = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "doc", "start", "rank").rowsBetween(
         Window.unboundedPreceding, -1)
-    return placed.select("doc", "start", "length", "doc_tokens", "sequence_id",
-                         F.coalesce(F.sum("length").over(earlier), F.lit(0)).alias("offset"), *carry)
+    rests = pieces.filter(F.col("length") < window).withColumn(
+        "sequence_id", window_of("length_bin", "rank")).withColumn(
+        "offset", F.coalesce(F.sum("length").over(earlier), F.lit(0)))
+    return whole.select(named).unionByName(rests.select(named))
