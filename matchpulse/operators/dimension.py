@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchpulse.functions.time import utc_date
-
 FIXTURE_ATTRIBUTES = ("strEvent", "dateEvent", "strTime", "strThumb", "strReferee",
                       "idHomeTeam", "idAwayTeam", "idLeague", "intRound")
 TEAM_ATTRIBUTES = ("strTeam", "strTeamShort", "strAlternate", "strTeamBadge", "strStadium",
@@ -91,13 +89,6 @@ def parse_alias_lines(team_aliases: DataFrame) -> DataFrame:
                              lambda a: a != "").alias("aliases")))
 
 
-def keyword_pieces(matches: DataFrame) -> DataFrame:
-    """One row per non-empty comma-separated piece of each match's keywords."""
-    return (matches.select("idEvent", F.explode(F.split(F.col("keywords"), ",", -1)).alias("keyword"))
-                   .filter(F.col("keyword") != "")
-                   .withColumn("alias_of", F.lit(None).cast("string")))
-
-
 def expand_keywords(matches: DataFrame, alias_lines: DataFrame, extra_keys: tuple = ()) -> DataFrame:
     """Original keyword pieces plus one variant per alias line, alias and original piece
     containing that line's team name (case-sensitive), with every occurrence replaced.
@@ -227,20 +218,10 @@ def match_versions(fixture_feed: DataFrame, team_feed: DataFrame) -> DataFrame:
     return both.select(*MATCH_COLUMNS, "valid_from", "valid_to")
 
 
-def keyword_versions_by_day(fixture_feed: DataFrame, team_feed: DataFrame, alias_lines: DataFrame,
-                            last_day: DataFrame) -> DataFrame:
-    """Per UTC day, the array of keyword entries in force at some time of that day.
+def keyword_versions(fixture_feed: DataFrame, team_feed: DataFrame, alias_lines: DataFrame) -> DataFrame:
+    """Each match's lower-cased keywords (``kw``) with the interval in which they apply.
 
-    Each entry is ``(idEvent, kw, valid_from, valid_to)`` with ``kw`` lower-cased for
-    matching.  ``last_day`` is a one-row frame (column ``last_day``) bounding open-ended
-    intervals.  The result is dimension-sized: days times keywords in force.
+    A null ``valid_to`` is open-ended.  The result is dimension-sized.
     """
-    versions = match_versions(fixture_feed, team_feed)
-    kws = expand_keywords(versions, alias_lines, extra_keys=("valid_from", "valid_to"))
-    first = utc_date("valid_from")
-    end = F.when(F.col("valid_to").isNull(), F.greatest(first, F.col("last_day"))).otherwise(
-        utc_date(F.col("valid_to") - F.expr("INTERVAL 1 MICROSECOND")))
-    return (kws.join(F.broadcast(last_day), how="cross")
-            .select(F.explode(F.sequence(first, F.greatest(first, end))).alias("day"),
-                    F.struct("idEvent", F.lower("keyword").alias("kw"), "valid_from", "valid_to").alias("k"))
-            .groupBy("day").agg(F.collect_list("k").alias("candidates")))
+    keywords = expand_keywords(match_versions(fixture_feed, team_feed), alias_lines, extra_keys=("valid_from", "valid_to"))
+    return keywords.select("idEvent", F.lower("keyword").alias("kw"), "valid_from", "valid_to").distinct()

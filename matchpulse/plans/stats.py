@@ -68,11 +68,11 @@ def enqueue_latency_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_authors(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct authors per match and window (HyperLogLog++, 1% standard error)."""
+    """Approximate distinct authors per match and window (HyperLogLog sketches of 2^14 registers)."""
     rows = S.base_rows(_processed(spark, root), current_matches(spark, root))
     author = J.any_at(J.parsed_object(F.col("full_tweet")), "$.user.id_str", "string")
     return rows.groupBy(F.col("idEvent").alias("match_id"), window_end("enqueued_time").alias("WindowEnd")).agg(
-        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct(author, 0.01).cast("double").alias("authors"))
+        F.count(F.lit(1)).alias("rows"), F.hll_sketch_estimate(F.hll_sketch_agg(author, 14)).cast("double").alias("authors"))
 
 
 def approx_follower_quantiles(spark: SparkSession, root: str) -> DataFrame:

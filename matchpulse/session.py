@@ -36,8 +36,9 @@ def build_session(app_name: str = "matchpulse", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and intermediate tables.
 
-    Uses ``spark.checkpoint.dir`` when the session names one.  Only when it is unset
-    (a local session, as in tests) is a fresh local folder created and registered.
+    Uses ``spark.checkpoint.dir`` when the session names one.  Only a local session (as in
+    tests) may leave it unset and gets a fresh local folder; on a cluster that is an error, because
+    executors would not see the driver's folder.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -46,6 +47,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get().rstrip("/")
+    if not spark.sparkContext.master.split("[")[0] == "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="matchpulse-")
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)

@@ -2,6 +2,7 @@
 
 from matchpulse.plans import dimension, feed, history, stats, topic
 from matchpulse.sources.topics import table_stream
+from matchpulse.operators import messages as MS
 from matchpulse.streaming import jobs as J
 from tests.compare import spark_rows
 from collections import Counter
@@ -39,3 +40,31 @@ def test_dedupe_stream_equals_batch(spark, small_root, tmp_path):
     q.awaitTermination()
     out = spark.read.parquet(str(tmp_path / "out")).drop("batch_id")
     assert same(out, feed.dedupe_stream(spark, small_root))
+
+
+def test_stream_reads_part_files_and_later_ones(spark, small_root, tmp_path):
+    table = spark.read.parquet(f"{small_root}/processed_posts.parquet")
+    folder = str(tmp_path / "landed" / "processed_posts.parquet")
+    table.repartition(4).write.parquet(folder)
+
+    def stream():
+        J.start_append(table_stream(spark, str(tmp_path / "landed"), "processed_posts"), str(tmp_path / "out"),
+                       str(tmp_path / "cp")).awaitTermination()
+        return spark.read.parquet(str(tmp_path / "out"))
+
+    assert same(stream(), table)
+    table.limit(7).coalesce(1).write.mode("append").parquet(folder)
+    assert stream().count() == table.count() + 7
+
+
+def test_repeated_lines_stay_separate_posts(spark, small_root, tmp_path):
+    lines = spark.read.parquet(f"{small_root}/feed_lines.parquet")
+    lines.unionByName(lines).coalesce(1).write.parquet(str(tmp_path / "in" / "feed_lines.parquet"))
+    dims = [spark.read.parquet(f"{small_root}/{t}.parquet") for t in ("fixture_feed", "team_feed", "team_aliases")]
+    J.start_ingest(table_stream(spark, str(tmp_path / "in"), "feed_lines"), lambda: dims, str(tmp_path / "raw"),
+                   str(tmp_path / "rejects"), str(tmp_path / "cp")).awaitTermination()
+    bodies = spark.read.parquet(str(tmp_path / "raw")).selectExpr("body", "row_number() OVER (ORDER BY body) AS sequence_number",
+                                                                  "current_timestamp() AS enqueued_time", "0 AS partition_id",
+                                                                  "CAST(null AS map<string,string>) AS properties")
+    rows = MS.unpack(MS.decoded_messages(bodies))
+    assert rows.count() == 2 * feed.ingest_feed(spark, small_root).count()
