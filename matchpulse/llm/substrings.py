@@ -30,7 +30,7 @@ WINDOWS = {"window": "<u8"}
 
 
 def _schema(*names: str) -> str:
-    return "to long, kind string, " + ", ".join(f"{n} binary" for n in names)
+    return "to long, open boolean, " + ", ".join(f"{n} binary" for n in names)
 
 
 def _first_docs(*keys: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -61,10 +61,10 @@ def _runs(parts: list[tuple], length: int) -> dict[str, np.ndarray]:
             "start": (first - (ends - sizes)[of] + offsets[of]).astype("<i4"), "count": (last - first + 1).astype("<i4")}
 
 
-def _places(found: dict[str, np.ndarray], rows: np.ndarray, groups: int, kind: str, **more) -> pd.DataFrame:
+def _places(found: dict[str, np.ndarray], rows: np.ndarray, groups: int, open_: bool = False) -> pd.DataFrame:
     """Runs on their way to the group of documents that holds their text."""
-    fields = {n: found[n][rows] for n in PLACE} | more
-    return dealt(place_of(fields["doc"], groups), fields, kind=kind)
+    fields = {n: found[n][rows] for n in PLACE}
+    return dealt(place_of(fields["doc"], groups), fields, open=open_)
 
 
 def _cut_runs(length: int, name_groups: int, text_groups: int):
@@ -79,10 +79,10 @@ def _cut_runs(length: int, name_groups: int, text_groups: int):
             # many copies sends one record from each task.
             settled = np.zeros(len(order), dtype=bool)
             settled[order] = found["doc"][order] != first
-            yield _places(found, settled, text_groups, "repeat").assign(to=lambda r: -1 - r["to"], name=b"", content=b"")
+            yield _places(found, settled, text_groups).assign(to=lambda r: -1 - r["to"], name=b"", content=b"")
             group = (found["name"] >> np.uint64(32)) % np.uint64(name_groups)
             found["name"] = found["name"].astype("<u4")
-            yield dealt(group[~settled], {n: found[n][~settled] for n in RUN}, kind="run")
+            yield dealt(group[~settled], {n: found[n][~settled] for n in RUN}, open=False)
 
         texts = (((doc, xxhash.xxh32_intdigest(data)), data) for rows in batches
                  for doc, data in zip(rows["doc"], map(bytes, rows["data"]), strict=True))
@@ -99,7 +99,7 @@ def _cut_runs(length: int, name_groups: int, text_groups: int):
 def _compare_runs(text_groups: int):
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         if key[0] < 0:
-            return rows.assign(to=-1 - rows["to"])[["to", "kind", *PLACE]]
+            return rows.assign(to=-1 - rows["to"])[["to", "open", *PLACE]]
         found = gathered(rows, RUN)
         order, first = _first_docs(found["content"], found["name"], doc=found["doc"])
         found = {n: v[order] for n, v in found.items()}
@@ -108,7 +108,7 @@ def _compare_runs(text_groups: int):
         starts, ends = equal_spans(found["name"])
         mixed = np.minimum.reduceat(first, starts) != np.maximum.reduceat(first, starts) if len(first) else repeat
         open_ = ~repeat & np.repeat(mixed, ends - starts)
-        return pd.concat([_places(found, repeat, text_groups, "repeat"), _places(found, open_, text_groups, "open")])
+        return pd.concat([_places(found, repeat, text_groups), _places(found, open_, text_groups, open_=True)])
 
     return run
 
@@ -122,7 +122,7 @@ def _name_windows(length: int, name_groups: int):
     def run(texts: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         found, out = gathered(rows, PLACE), []
         if not len(found["doc"]):
-            return pd.DataFrame(columns=["to", "kind", *PLACE, *WINDOWS])
+            return pd.DataFrame(columns=["to", "open", *PLACE, *WINDOWS])
         held = _texts(texts)
         order = np.lexsort((found["start"], found["text_key"], found["doc"]))
         found = {n: v[order] for n, v in found.items()}
@@ -139,7 +139,7 @@ def _name_windows(length: int, name_groups: int):
             out.append({"window": names, "doc": found["doc"][part][row], "text_key": found["text_key"][part][row],
                         "start": (found["start"][part][row] + step).astype("<i4"), "count": np.ones(len(row), "<i4")})
         fields = {n: np.concatenate([o[n] for o in out]) for n in (*PLACE, *WINDOWS)}
-        return dealt((fields["window"] >> np.uint64(32)) % np.uint64(name_groups), fields, kind="window")
+        return dealt((fields["window"] >> np.uint64(32)) % np.uint64(name_groups), fields, open=False)
 
     return run
 
@@ -149,7 +149,7 @@ def _compare_windows(text_groups: int):
         found = gathered(rows, PLACE | WINDOWS)
         order, first = _first_docs(found["window"], doc=found["doc"])
         repeat = np.sort(order[found["doc"][order] != first])
-        return _places(found, repeat, text_groups, "repeat")
+        return _places(found, repeat, text_groups)
 
     return run
 
@@ -201,10 +201,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         ranked = stored(runs.groupBy("to").applyInPandas(_compare_runs(text_groups), _schema(*PLACE)), "repeated-runs")
         # Both uses of the texts by group read one shuffle.
         texts = docs.withColumn("to", place("doc")).groupBy("to")
-        windows = texts.cogroup(ranked.filter("kind = 'open'").groupBy("to")).applyInPandas(
+        windows = texts.cogroup(ranked.filter("open").groupBy("to")).applyInPandas(
             _name_windows(length, name_groups), _schema(*PLACE, *WINDOWS))
         single = windows.groupBy("to").applyInPandas(_compare_windows(text_groups), _schema(*PLACE))
-        repeats = ranked.filter("kind = 'repeat'").unionByName(single)
+        repeats = ranked.filter("NOT open").unionByName(single)
         kept = texts.cogroup(repeats.groupBy("to")).applyInPandas(
             _remove(length), "doc long, n_bytes long, removed array<struct<start:int,end:int>>, kept binary")
         return stored(kept.withColumnRenamed("doc", id_col), "without-repeats")
