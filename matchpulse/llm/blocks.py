@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 
 def pair_with_next(docs: DataFrame, id_col: str, text_col: str, schema: str,
                    pairs: Callable[[Iterator[tuple[int, str, str]]], Iterator[tuple]],
-                   rows: int = 20_000) -> DataFrame:
+                   rows: int = 4_000) -> DataFrame:
     """Call ``pairs`` on streams of (id, text, next text) in ascending id; the first text follows the last.
 
-    Quantiles of the ids cut the order into blocks of about ``rows`` rows, one task each or several to a task.
+    Quantiles of the ids cut the order into blocks of about ``rows`` rows, or into 10,000 larger ones; a task
+    streams through one block or several.
     A block also gets a copy of the first row of the next one.  Null texts count as empty, null ids come first,
     and rows that share an id follow in the order of their texts.
     """
     docs = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("id"),
                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     n = docs.count()
+    rows = max(rows, n // 10_000)
     cuts = sorted(set(docs.approxQuantile("id", [i * rows / n for i in range(1, -(-n // rows))], 0.1 * rows / n))) \
         if n > rows else []
     edges = np.array(cuts, dtype=np.int64)

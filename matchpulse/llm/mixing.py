@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from matchpulse.llm.common import stored
 
-GROUP = 50_000
+GROUP = 5_000
 FAN_IN = 1_000
 ADDED = ("source_size", "target", "copies")
 

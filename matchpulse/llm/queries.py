@@ -74,7 +74,7 @@ def edited_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     with arrow_rows(docs, 500):
         return stored(pair_with_next(
             docs, "doc_id", "text", "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
-            "edited_fingerprint string, near_edited double, near_next double", compare), "edited-fingerprints")
+            "edited_fingerprint string, near_edited double, near_next double", compare), "edited-fingerprints", "zstd")
 
 
 def identify_languages(spark: SparkSession, root: str) -> DataFrame:
