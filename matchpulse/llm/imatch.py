@@ -43,7 +43,7 @@ def lexicon(docs: DataFrame, text_col: str = "text", low: float = 0.002, high: f
         for rows in batches:
             for text in rows["text"]:
                 seen.update(terms_of(text))
-            if len(seen) > 200_000:
+            if len(seen) > 1_000_000:
                 yield hashed(seen)
                 seen.clear()
         yield hashed(seen)
