@@ -10,7 +10,6 @@ so a message is checked whole without any shuffle.
 from __future__ import annotations
 
 import gzip
-import json
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -172,10 +171,3 @@ def pack(rows: DataFrame, post_keys: tuple, time_col: str, max_bytes: int = 1024
         F.count(F.lit(1)).alias("n"))
     ordered = posts.repartitionByRange(n, "t").sortWithinPartitions("t", "line")
     return ordered.mapInPandas(_packer(max_bytes, max_seconds * 1_000_000), PACKED_SCHEMA)
-
-
-def element_json(full_tweet, event_id, full_text, retweet_count, favorite_count) -> str:
-    """A single attributed row as published JSON (null fields omitted)."""
-    d = {"full_tweet": full_tweet, "event_id": event_id, "full_text": full_text,
-         "retweet_count": retweet_count, "favorite_count": favorite_count}
-    return json.dumps({k: v for k, v in d.items() if v is not None}, ensure_ascii=False)
