@@ -14,9 +14,16 @@ INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def parse(col: Column | str) -> Column:
-    """Variant of a JSON text, or null when it is not valid JSON."""
+    """Variant of a text that holds one JSON value and nothing else, or null.
+
+    The parser ignores what follows the first value, so the text is read inside an object and inside an array:
+    nothing but white space can follow the value and keep both valid.  Repeated keys are accepted (the last
+    counts) in sessions with the settings of :func:`matchpulse.session.configure`.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.try_parse_json(c)
+    wrapped = F.try_parse_json(F.concat(F.lit('{"v":'), c, F.lit("}")))
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    return F.when(alone, F.try_variant_get(wrapped, "$.v", "variant"))
 
 
 def is_object_text(col: Column | str) -> Column:
@@ -28,7 +35,7 @@ def is_object_text(col: Column | str) -> Column:
 def parsed_object(text: Column | str) -> Column:
     """Variant of a JSON object text; null for invalid JSON or any other JSON value."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.when(is_object_text(c), F.try_parse_json(c))
+    return F.when(is_object_text(c), parse(c))
 
 
 def json_type(v: Column, path: str) -> Column:

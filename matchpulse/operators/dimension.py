@@ -158,10 +158,14 @@ def merge_history(history: DataFrame | None, pull: DataFrame, key: str, attribut
                   time_col: str = "pulled_at") -> DataFrame:
     """Merge newer pulls into a stored history; merging the same pull twice changes nothing.
 
-    Stored versions act as pulls at their ``valid_from``; pulls must arrive in time order.
+    Stored versions act as pulls at their ``valid_from``; pulls must arrive in time order.  A pull from before a
+    key's newest stored version was merged already and is left out.
     """
     incoming = pull.select(key, *attributes, F.col(time_col))
     if history is not None:
+        newest = history.filter("is_current").select(F.col(key).alias("_key"), F.col("valid_from").alias("_newest"))
+        incoming = incoming.join(newest, F.col(key) == F.col("_key"), "left").filter(
+            F.col("_newest").isNull() | (F.col(time_col) > F.col("_newest"))).drop("_key", "_newest")
         incoming = history.select(key, *attributes, F.col("valid_from").alias(time_col)).unionByName(incoming)
     return version_history(incoming, key, attributes, time_col)
 

@@ -1,7 +1,7 @@
 """The seen-id ledger: dropping posts already sent, and keeping the ledger compact.
 
-The ledger is a Parquet table partitioned by the batch that appended each id.  A batch
-rewrites only its own partition, so a retried batch never counts its own ids as seen,
+The ledger is a Parquet table that keeps, with each id, the stream and batch that appended it.  A batch
+rewrites only its own folder, so a retried batch never counts its own ids as seen,
 and the membership test is an anti-join that Spark plans as a shuffle or a broadcast
 according to the ledger's measured size.
 """
@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchpulse.functions import json as J
+from matchpulse.sources import versions as V
 
-BATCH_COLUMN = "batch_id"
+LEDGER_SCHEMA = "value string, stream string, batch_id long"
 
 
 def posts_with_ids(lines: DataFrame) -> DataFrame:
@@ -48,39 +49,40 @@ def compact(ledger: DataFrame) -> DataFrame:
     return ledger.select("value").distinct()
 
 
-def read_ledger(spark: SparkSession, path: str, before_batch: int | None = None) -> DataFrame:
-    """The ledger's ids, optionally only those appended by batches before ``before_batch``."""
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return spark.createDataFrame([], f"value string, {BATCH_COLUMN} long")
-    df = spark.read.parquet(path)
-    if before_batch is not None:
-        df = df.filter(F.col(BATCH_COLUMN) < before_batch)
-    return df
+def read_ledger(spark: SparkSession, path: str, stream: str | None = None, before_batch: int = 0) -> DataFrame:
+    """The ledger's rows.  With ``stream``, without those that this stream's batches from ``before_batch`` on appended."""
+    folder = V.current_version(spark, path)
+    if folder is None:
+        return spark.createDataFrame([], LEDGER_SCHEMA)
+    rows = spark.read.schema(LEDGER_SCHEMA).option("recursiveFileLookup", "true").parquet(folder)
+    return rows if stream is None else rows.filter((F.col("stream") != stream) | (F.col("batch_id") < before_batch))
 
 
-def append_ids(ids: DataFrame, path: str, batch_id: int) -> None:
-    """Write a batch's new ids as its own partition; re-running the batch replaces it."""
-    (ids.select(F.col("id_str").alias("value")).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN).parquet(path))
+def append_ids(ids: DataFrame, path: str, stream: str, batch_id: int) -> None:
+    """Write a batch's new ids to a folder of its own; re-running the batch replaces it.
+
+    ``ids`` must be stored already: a lazy result that reads this ledger would lose its input.
+    """
+    spark = ids.sparkSession
+    if V.current_version(spark, path) is None:
+        reset_ledger(spark, path)
+    (ids.select(F.col("id_str").alias("value"), F.lit(stream).alias("stream"), F.lit(batch_id).cast("long").alias("batch_id"))
+        .write.mode("overwrite").parquet(f"{V.current_version(spark, path)}/{stream}-{batch_id}"))
 
 
 def reset_ledger(spark: SparkSession, path: str) -> None:
-    """Empty the ledger; only ever called on explicit request."""
-    spark.createDataFrame([], f"value string, {BATCH_COLUMN} long").write.mode("overwrite") \
-        .partitionBy(BATCH_COLUMN).parquet(path)
+    """Start an empty ledger; only ever called on explicit request, or for the first batch."""
+    V.mark_complete(spark, V.next_version(spark, path))
 
 
-def dedupe_batch(spark: SparkSession, lines: DataFrame, ledger_path: str, batch_id: int) -> DataFrame:
-    """Process one batch: new posts against earlier batches' ids, appended to the ledger.
+def compact_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """Rewrite the stored ledger with each id once, in few files, and switch to it in one step.
 
-    Returns the batch's new posts read back from what was written, so the result is
-    the same whether or not the batch ran before.
+    Run it while no batch appends.  An id keeps the batch that appended it, so a batch that is retried after this
+    still doesn't count its own ids as seen.
     """
-    seen = read_ledger(spark, ledger_path, before_batch=batch_id)
-    fresh = dedupe_against(lines, seen)
-    append_ids(fresh, ledger_path, batch_id)
-    return fresh
+    folder = V.next_version(spark, path)
+    once = read_ledger(spark, path).groupBy("value").agg(F.min(F.struct("batch_id", "stream")).alias("by"))
+    once.select("value", "by.stream", "by.batch_id").write.parquet(f"{folder}/compacted")
+    V.mark_complete(spark, folder)
+    return read_ledger(spark, path)

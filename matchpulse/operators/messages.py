@@ -10,13 +10,16 @@ so a message is checked whole without any shuffle.
 from __future__ import annotations
 
 import gzip
+import re
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from matchpulse.functions import json as J
 from matchpulse.functions.codec import gunzip_text
+from matchpulse.functions.time import MICROS_PER_HOUR
 
 ELEMENT_SCHEMA = T.StructType([
     T.StructField("full_tweet", T.StringType()),
@@ -39,7 +42,7 @@ def decoded_messages(messages: DataFrame) -> DataFrame:
     lines = F.filter(F.split(F.col("_g.text"), "\n", -1), lambda l: ~l.rlike(r"^\s*$"))
     parsed = F.transform(lines, lambda l: F.struct(
         l.alias("line"),
-        F.when(F.try_parse_json(l).isNotNull() & F.regexp_replace(l, r"^\s+", "").rlike(r"^[\[{]"),
+        F.when(J.parse(l).isNotNull() & F.regexp_replace(l, r"^\s+", "").rlike(r"^[\[{]"),
                F.from_json(l, LINE_SCHEMA)).alias("elements")))
     with_lines = g.withColumn("lines", parsed)
     bad_line = F.exists("lines", lambda x: x["elements"].isNull())
@@ -49,18 +52,17 @@ def decoded_messages(messages: DataFrame) -> DataFrame:
         "reason", F.coalesce(F.col("_g.error"), F.when(bad_line, F.lit("bad_json")))).drop("_g")
 
 
-def unpack(decoded: DataFrame) -> DataFrame:
+def unpack(decoded: DataFrame, metadata: tuple = ("sequence_number", "enqueued_time")) -> DataFrame:
     """One attributed row per array element of readable messages.
 
-    ``line_index`` counts non-blank lines from 0 and ``element_index`` elements from 0.
+    ``line_index`` counts non-blank lines from 0 and ``element_index`` elements from 0.  The message's
+    ``metadata`` columns are kept on every row.
     """
     ok = decoded.filter(F.col("status") == "ok")
-    per_line = ok.select("sequence_number", "enqueued_time",
-                         F.posexplode("lines").alias("line_index", "l"))
-    per_elem = per_line.select("sequence_number", "enqueued_time", "line_index",
-                               F.posexplode("l.elements").alias("element_index", "e"))
+    per_line = ok.select(*metadata, F.posexplode("lines").alias("line_index", "l"))
+    per_elem = per_line.select(*metadata, "line_index", F.posexplode("l.elements").alias("element_index", "e"))
     return per_elem.select(
-        "sequence_number", "enqueued_time", F.col("line_index").cast("int"),
+        *metadata, F.col("line_index").cast("int"),
         F.col("element_index").cast("int"), "e.event_id", "e.full_text", "e.retweet_count",
         "e.favorite_count", "e.full_tweet")
 
@@ -74,20 +76,43 @@ def audit(decoded: DataFrame) -> DataFrame:
     """Per message: status, line/empty-line/element counts and the earlier copy it repeats.
 
     ``duplicate_of`` is the smallest sequence number among earlier messages (by enqueue
-    time, then sequence number) with identical body bytes.  Bodies are compared through a
-    SHA-256 key plus the bytes themselves.
+    time, then sequence number) with identical body bytes, compared by their SHA-256.  Copies are ranked
+    within an hour and hours are combined after that, so one much repeated body spreads over tasks.
     """
     ok = F.col("status") == "ok"
+    copy_key = (F.coalesce(F.sha2("body", 256), F.lit("")).alias("_digest"),
+                F.coalesce(F.floor(F.unix_micros("enqueued_time") / F.lit(MICROS_PER_HOUR)), F.lit(-1)).alias("_hour"))
     counted = decoded.select(
-        "sequence_number", "enqueued_time", "body", "status",
+        "sequence_number", "enqueued_time", *copy_key, "status",
         F.when(ok, F.size("lines")).alias("lines"),
         F.when(ok, F.size(F.filter("lines", lambda x: x["line"].rlike(r"^\s*\[\]\s*$")))).alias("empty_lines"),
         F.when(ok, F.aggregate("lines", F.lit(0), lambda acc, x: acc + F.size(x["elements"]))).alias("rows"))
-    w = (Window.partitionBy(F.sha2("body", 256), "body")
-         .orderBy("enqueued_time", "sequence_number").rowsBetween(Window.unboundedPreceding, -1))
-    return counted.select("sequence_number", "status", F.col("lines").cast("int"),
+    hours = decoded.select("sequence_number", *copy_key).groupBy("_digest", "_hour").agg(
+        F.min("sequence_number").alias("_first"))
+    before = hours.select("_digest", "_hour", F.min("_first").over(
+        Window.partitionBy("_digest").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
+    w = (Window.partitionBy("_digest", "_hour").orderBy("enqueued_time", "sequence_number")
+         .rowsBetween(Window.unboundedPreceding, -1))
+    ranked = counted.withColumn("_within", F.min("sequence_number").over(w)).join(before, ["_digest", "_hour"])
+    return ranked.select("sequence_number", "status", F.col("lines").cast("int"),
                           F.col("empty_lines").cast("int"), F.col("rows").cast("int"),
-                          F.min("sequence_number").over(w).alias("duplicate_of"))
+                          F.least("_within", "_before").alias("duplicate_of"))
+
+
+def expand_json(df: DataFrame, column: str) -> DataFrame:
+    """The keys of all JSON objects in ``column`` as columns, their types merged over all rows.
+
+    Values whose types can't be merged become JSON text.  Texts that aren't objects are kept in
+    ``unreadable_body``.
+    """
+    body = J.parsed_object(F.col(column))
+    merged = df.select(F.schema_of_variant_agg(body)).first()[0]
+    if not merged.startswith("OBJECT<") or merged == "OBJECT<>":
+        return df.select(F.col(column).alias("unreadable_body"))
+    schema = re.sub(r"\b(VOID|VARIANT)\b(?=[,>])", "STRING", re.sub(r"\bOBJECT<", "STRUCT<", merged))
+    parsed = df.select(F.when(body.isNotNull(), F.from_json(column, schema)).alias("_post"),
+                       F.when(body.isNull(), F.col(column)).alias("unreadable_body"))
+    return parsed.select("_post.*", "unreadable_body")
 
 
 def tagged_posts(messages: DataFrame) -> DataFrame:
@@ -96,21 +121,30 @@ def tagged_posts(messages: DataFrame) -> DataFrame:
     Counts must be JSON numbers; a body that is not a JSON object gives null fields.
     """
     body = F.col("body").cast("string")
-    v = F.when(F.regexp_replace(body, r"^\s+", "").startswith("{"), F.try_parse_json(body))
-
-    def num(name):
-        t = F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant"))
-        return F.when(t.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), F.try_variant_get(v, f"$.{name}", "bigint"))
-
+    v = J.parsed_object(body)
     return messages.select(
         "sequence_number", F.explode("properties").alias("property_key", "_value"),
         F.try_variant_get(v, "$.full_text", "string").alias("full_text"),
-        num("retweet_count").alias("retweet_count"), num("favorite_count").alias("favorite_count")).select(
+        J.number_at(v, "$.retweet_count").alias("retweet_count"),
+        J.number_at(v, "$.favorite_count").alias("favorite_count")).select(
         "sequence_number", "property_key",
         F.regexp_replace(F.col("_value"), "[^A-Z0-9_]", "").alias("event_id"),
         "full_text", "retweet_count", "favorite_count")
 
 
+def published(packed: DataFrame, batch_id: int) -> DataFrame:
+    """Packed bodies as topic messages: sequence number, partition and enqueue time beside each body.
+
+    The number is made of the batch, the partition (14 bits) and the place in it (26 bits).  A message is enqueued
+    when its last post arrives.
+    """
+    partition = F.spark_partition_id()
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 26) - 1)
+    return packed.select(
+        (F.lit(batch_id << 40) + partition.cast("long") * (1 << 26) + place).alias("sequence_number"),
+        partition.alias("partition_id"), F.col("last_time").alias("enqueued_time"), "body")
+
+
 PACKED_SCHEMA = T.StructType([
     T.StructField("body", T.BinaryType()),
     T.StructField("first_time", T.TimestampType()),

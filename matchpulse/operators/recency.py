@@ -29,20 +29,9 @@ def daily_increments(lines: DataFrame) -> DataFrame:
     (T - 1 day, T] and accepting posts created in the same interval.
 
     Every line belongs to exactly one run (the midnight closing its receipt day), so the
-    whole history is one row-wise filter; :func:`run_increment` is the stateful runner.
+    whole history is one row-wise filter.
     """
     p = posts_with_created(lines).withColumn("run_at", ceil_to("received_at", MICROS_PER_DAY))
     day = F.make_dt_interval(F.lit(1))
     ok = (F.col("created") > F.col("run_at") - day) & (F.col("created") <= F.col("run_at"))
     return p.filter(ok).select("run_at", "received_at", "created", "line")
-
-
-def run_increment(lines: DataFrame, previous_mark, run_at) -> DataFrame:
-    """One daily run: lines received in (previous_mark, run_at] and posts created in it.
-
-    The caller stores ``run_at`` as the next run's mark once the output is written.
-    """
-    p = posts_with_created(lines).filter(
-        (F.col("received_at") > F.lit(previous_mark)) & (F.col("received_at") <= F.lit(run_at)))
-    return p.filter((F.col("created") > F.lit(previous_mark)) & (F.col("created") <= F.lit(run_at))).select(
-        F.lit(run_at).cast("timestamp").alias("run_at"), "received_at", "created", "line")

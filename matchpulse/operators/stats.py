@@ -226,8 +226,8 @@ def late_rows(processed: DataFrame, window_seconds: int = 300, delay_seconds: in
 def enqueue_latency(processed: DataFrame) -> DataFrame:
     """Hourly creation-to-enqueue latency: rows, measured rows, exact nearest-rank p50/p95, max.
 
-    Latencies are first counted per distinct value (map-side combined), and the rank search
-    runs over those value counts, not over raw rows.
+    Latencies are counted per whole second first.  Only those in the second that holds a percentile are
+    then ranked, so no task sorts an hour's rows.
     """
     t = tweet(processed)
     created = parse_created_at(J.any_at(F.col("_t"), "$.created_at", "string"))
@@ -235,14 +235,17 @@ def enqueue_latency(processed: DataFrame) -> DataFrame:
                     seconds_between(F.col("enqueued_time"), created).alias("lat"))
     per_hour = rows.groupBy("hour").agg(F.count(F.lit(1)).alias("rows"), F.count("lat").alias("measured"),
                                         F.max("lat").alias("max_s"))
-    values = rows.filter(F.col("lat").isNotNull()).groupBy("hour", "lat").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("hour").orderBy("lat").rowsBetween(Window.unboundedPreceding, 0)
-    cum = values.withColumn("cum", F.sum("c").over(w)).join(per_hour.select("hour", "measured"), "hour")
-
-    def pick(q_num: int, q_den: int, name: str) -> DataFrame:
-        k = F.expr(f"(measured * {q_num} + {q_den} - 1) div {q_den}")
-        return (cum.filter(F.col("cum") >= k).groupBy("hour").agg(F.min("lat").alias(name)))
-
-    return (per_hour.join(pick(50, 100, "p50_s"), "hour", "left").join(pick(95, 100, "p95_s"), "hour", "left")
-            .select("hour", "rows", "measured", "p50_s", "p95_s",
-                    F.when(F.col("measured") > 0, F.col("max_s")).alias("max_s")))
+    timed = rows.filter(F.col("lat").isNotNull()).withColumn("second", F.floor("lat"))
+    by_second = Window.partitionBy("hour").orderBy("second").rowsBetween(Window.unboundedPreceding, 0)
+    seconds = timed.groupBy("hour", "second").agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "upto", F.sum("n").over(by_second)).join(per_hour.select("hour", "measured"), "hour")
+    ranks = F.array(*[F.struct(F.lit(q).alias("q"), F.expr(f"(measured * {q} + 99) div 100").alias("rank"))
+                      for q in (50, 95)])
+    rank, before = F.col("r.rank"), F.col("upto") - F.col("n")
+    holding = seconds.withColumn("r", F.explode(ranks)).filter((rank > before) & (rank <= F.col("upto"))).select(
+        "hour", "second", "r.q", (rank - before).alias("rank"))
+    inside = Window.partitionBy("hour", "q").orderBy("lat").rowsBetween(Window.unboundedPreceding, 0)
+    values = timed.join(holding, ["hour", "second"]).groupBy("hour", "q", "rank", "lat").agg(F.count(F.lit(1)).alias("n"))
+    found = values.withColumn("upto", F.sum("n").over(inside)).filter(F.col("upto") >= F.col("rank")).groupBy("hour").agg(
+        *[F.min(F.when(F.col("q") == q, F.col("lat"))).alias(f"p{q}_s") for q in (50, 95)])
+    return per_hour.join(found, "hour", "left").select("hour", "rows", "measured", "p50_s", "p95_s", "max_s")

@@ -2,29 +2,41 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchpulse.operators import dimension as D
+from matchpulse.session import run_dir
+from matchpulse.sources.files import read_latest_snapshot, write_dimension_snapshot
 from matchpulse.sources.tables import read_table
+from matchpulse.sources.versions import read_current, replace_table
 
 
 def current_matches(spark: SparkSession, root: str) -> DataFrame:
     return D.build_matches(read_table(spark, root, "fixture_feed"), read_table(spark, root, "team_feed"))
 
 
-def build_match_dimension(spark: SparkSession, root: str) -> DataFrame:
-    """The current match dimension with each match's comma-joined keywords."""
-    return current_matches(spark, root)
+def build_match_dimension(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The current match dimension with each match's comma-joined keywords.
+
+    It is written under ``store`` as a CSV snapshot dated by the latest fixture pull; snapshots of other days stay.
+    """
+    day = read_table(spark, root, "fixture_feed").agg(F.to_date(F.max("pulled_at"))).first()[0]
+    store = store or run_dir(spark, "match-dimension")
+    write_dimension_snapshot(current_matches(spark, root), store, day or dt.date.min)
+    return read_latest_snapshot(spark, store, D.MATCH_COLUMNS)
 
 
 def parse_team_aliases(spark: SparkSession, root: str) -> DataFrame:
     return D.parse_alias_lines(read_table(spark, root, "team_aliases"))
 
 
-def build_match_keywords(spark: SparkSession, root: str) -> DataFrame:
-    """Keyword pieces of every current match plus their team-alias variants."""
-    return D.expand_keywords(current_matches(spark, root), parse_team_aliases(spark, root))
+def build_match_keywords(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Keyword pieces of every current match plus their team-alias variants, stored as the keyword table."""
+    return replace_table(D.expand_keywords(current_matches(spark, root), parse_team_aliases(spark, root)),
+                         store or run_dir(spark, "match-keywords"))
 
 
 def match_search_queries(spark: SparkSession, root: str) -> DataFrame:
@@ -39,13 +51,19 @@ def team_badges(spark: SparkSession, root: str) -> DataFrame:
     return D.team_badges(read_table(spark, root, "team_feed"))
 
 
-def upsert_match_dimension(spark: SparkSession, root: str) -> DataFrame:
-    """Fixture history built by merging every pull, in time order."""
-    return D.version_history(read_table(spark, root, "fixture_feed"), "idEvent", D.FIXTURE_ATTRIBUTES)
+def _merge(spark, root, table, key, attributes, store):
+    store = store or run_dir(spark, f"{table}-history")
+    return replace_table(D.merge_history(read_current(spark, store), read_table(spark, root, table), key, attributes), store)
+
+
+def upsert_match_dimension(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Merge every fixture pull, in time order, into the history kept under ``store`` (a new one unless named)."""
+    return _merge(spark, root, "fixture_feed", "idEvent", D.FIXTURE_ATTRIBUTES, store)
 
 
-def upsert_team_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return D.version_history(read_table(spark, root, "team_feed"), "idTeam", D.TEAM_ATTRIBUTES)
+def upsert_team_dimension(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Merge every team pull into the history kept under ``store`` (a new one unless named)."""
+    return _merge(spark, root, "team_feed", "idTeam", D.TEAM_ATTRIBUTES, store)
 
 
 def fixture_changes(spark: SparkSession, root: str) -> DataFrame:

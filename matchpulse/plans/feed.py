@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from matchpulse.functions.time import MICROS_PER_DAY, ceil_to
 from matchpulse.operators import feed as FD
 from matchpulse.operators import ledger as L
 from matchpulse.operators import recency as R
 from matchpulse.operators import search as SR
 from matchpulse.plans.dimension import build_match_keywords
+from matchpulse.session import run_dir
 from matchpulse.sources.tables import read_table
+from matchpulse.sources.versions import read_current, replace_table
 
 
 def attributed_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -35,27 +41,48 @@ def feed_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return FD.feed_quality(read_table(spark, root, "feed_lines"))
 
 
-def dedupe_against_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """New posts of the feed against the stored seen-id ledger (one row per new id)."""
-    return L.dedupe_against(read_table(spark, root, "feed_lines"), read_table(spark, root, "seen_ids"))
+def dedupe_against_ledger(spark: SparkSession, root: str, ledger: str | None = None) -> DataFrame:
+    """New posts of the feed (one row per new id), whose ids are added to the ledger.
+
+    The ledger is the landed ``seen_ids`` with what earlier runs appended under ``ledger`` (a new one unless named).
+    """
+    ledger = ledger or run_dir(spark, "seen-ids")
+    seen = read_table(spark, root, "seen_ids").select("value").unionByName(L.read_ledger(spark, ledger).select("value"))
+    fresh = replace_table(L.dedupe_against(read_table(spark, root, "feed_lines"), seen), run_dir(spark, "new-posts"))
+    L.append_ids(fresh, ledger, uuid.uuid4().hex[:12], 0)
+    return fresh
 
 
 def dedupe_stream(spark: SparkSession, root: str) -> DataFrame:
     """Each post id once, from its earliest line: what the de-duplicating stream emits over
-    the whole feed (``matchpulse.streaming.dedupe`` runs it incrementally)."""
+    the whole feed (``matchpulse.streaming.jobs.start_dedupe`` runs it incrementally)."""
     return L.first_line_per_id(L.posts_with_ids(read_table(spark, root, "feed_lines")))
 
 
-def compact_seen_ledger(spark: SparkSession, root: str) -> DataFrame:
-    return L.compact(read_table(spark, root, "seen_ids"))
+def compact_seen_ledger(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The landed seen ids, each once, stored as a new version that readers switch to in one step."""
+    return replace_table(L.compact(read_table(spark, root, "seen_ids")), store or run_dir(spark, "compact-ids"))
 
 
 def filter_recent(spark: SparkSession, root: str) -> DataFrame:
     return R.filter_recent(read_table(spark, root, "feed_lines"))
 
 
-def load_increment(spark: SparkSession, root: str) -> DataFrame:
-    return R.daily_increments(read_table(spark, root, "feed_lines"))
+def load_increment(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Posts accepted by the daily runs since the high-water mark under ``store``, which then moves on.
+
+    Without a stored mark all days are loaded.  The mark is written after the posts, so a run that is lost repeats.
+    """
+    store = store or run_dir(spark, "daily-load")
+    lines = read_table(spark, root, "feed_lines")
+    mark = read_current(spark, f"{store}/mark")
+    if mark is not None:
+        lines = lines.filter(F.col("received_at") > F.lit(mark.first()["run_at"]))
+    accepted = replace_table(R.daily_increments(lines), f"{store}/posts")
+    last = lines.agg(F.max(ceil_to("received_at", MICROS_PER_DAY)).alias("run_at")).filter("run_at IS NOT NULL")
+    if not last.isEmpty():
+        replace_table(last, f"{store}/mark")
+    return accepted
 
 
 def _english(spark, root):

@@ -19,8 +19,8 @@ def _processed(spark, root):
 def match_stats_stream(spark: SparkSession, root: str) -> DataFrame:
     """The flagship statistics as a batch over the whole processed table.
 
-    The streaming job (``matchpulse.streaming.stats``) applies the same operator to the
-    topic and appends closed windows; over a finished table both give these rows.
+    The streaming job (``matchpulse.streaming.jobs.start_match_stats``) applies the same operator
+    to the topic batch by batch; over a finished table both give these rows.
     """
     return S.match_stats(_processed(spark, root), current_matches(spark, root))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from matchpulse.functions.text import normalize, sentiment_flags as flag_columns
 from matchpulse.operators import classify as C
 from matchpulse.operators import models as M
 from matchpulse.plans.dimension import load_lexicons
-from matchpulse.session import run_dir
+from matchpulse.session import store_dir
 from matchpulse.sources.tables import read_table
 
 
@@ -54,26 +55,46 @@ def _split(spark, root, split, *required):
     return df
 
 
+def _fit_topic(spark, root):
+    return M.fit_classifier(M.topic_pipeline(), _split(spark, root, "train", "description", "category"),
+                            "category", "predicted")
+
+
+def _fit_sentiment(spark, root):
+    train = _split(spark, root, "train", "description", "sentiment").filter(F.col("language") == "en")
+    return M.fit_classifier(M.sentiment_pipeline(), train, "sentiment", "sentiment_pred")
+
+
+def saved_topic_model(spark: SparkSession, root: str) -> PipelineModel:
+    """The topic model last stored for these tables; trained only if there is none."""
+    return M.saved_or_fitted(spark, store_dir(spark, root, "topic-model"), lambda: _fit_topic(spark, root))
+
+
+def saved_sentiment_model(spark: SparkSession, root: str) -> PipelineModel:
+    """The sentiment model last stored for these tables; trained only if there is none."""
+    return M.saved_or_fitted(spark, store_dir(spark, root, "sentiment-model"), lambda: _fit_sentiment(spark, root))
+
+
 def topic_classifier(spark: SparkSession, root: str) -> DataFrame:
-    """Fit the topic pipeline on the training split, save it, and predict the test split."""
-    train = _split(spark, root, "train", "description", "category")
-    model = M.fit_classifier(M.topic_pipeline(), train, "category", "predicted", run_dir(spark, "topic-model"))
-    test = _split(spark, root, "test", "description").select("sample_id", "description")
-    return model.transform(test).select("sample_id", "predicted")
+    """Train the topic model on the training split, store it for scoring jobs, and predict the test split."""
+    model = _fit_topic(spark, root)
+    M.save(model, spark, store_dir(spark, root, "topic-model"))
+    return model.transform(_split(spark, root, "test", "description").select("sample_id", "description")).select(
+        "sample_id", "predicted")
 
 
 def language_classifier(spark: SparkSession, root: str) -> DataFrame:
     train = _split(spark, root, "train", "description", "language")
-    model = M.fit_classifier(M.language_pipeline(), train, "language", "language_pred",
-                             run_dir(spark, "language-model"))
+    model = M.fit_classifier(M.language_pipeline(), train, "language", "language_pred")
+    M.save(model, spark, store_dir(spark, root, "language-model"))
     test = _split(spark, root, "test", "description").select("sample_id", "description")
     return model.transform(test).select("sample_id", "language_pred")
 
 
 def sentiment_classifier(spark: SparkSession, root: str) -> DataFrame:
-    train = _split(spark, root, "train", "description", "sentiment").filter(F.col("language") == "en")
-    model = M.fit_classifier(M.sentiment_pipeline(), train, "sentiment", "sentiment_pred",
-                             run_dir(spark, "sentiment-model"))
+    """Train the sentiment model on English posts, store it for scoring jobs, and predict the test split."""
+    model = _fit_sentiment(spark, root)
+    M.save(model, spark, store_dir(spark, root, "sentiment-model"))
     test = _split(spark, root, "test", "description").filter(F.col("language") == "en").select(
         "sample_id", "description")
     return model.transform(test).select("sample_id", "sentiment_pred")
@@ -82,7 +103,8 @@ def sentiment_classifier(spark: SparkSession, root: str) -> DataFrame:
 def embed_text(spark: SparkSession, root: str) -> DataFrame:
     """Word2Vec trained on all labelled descriptions; one averaged 100-dimension vector per text."""
     texts = _labelled(spark, root).filter(F.col("description").isNotNull()).select("sample_id", "description")
-    model = M.fit_and_save(M.embedding_pipeline(), texts, run_dir(spark, "embedding-model"))
+    model = M.embedding_pipeline().fit(texts)
+    M.save(model, spark, store_dir(spark, root, "embedding-model"))
     return M.embed(model, texts, ["sample_id"])
 
 

@@ -8,28 +8,38 @@ from pyspark.sql import functions as F
 from matchpulse.operators import authors as A
 from matchpulse.operators import classify as C
 from matchpulse.operators import messages as MS
-from matchpulse.operators import models as M
 from matchpulse.plans.dimension import load_lexicons
+from matchpulse.plans.text import saved_sentiment_model, saved_topic_model
 from matchpulse.session import run_dir
 from matchpulse.sources.tables import read_table
+from matchpulse.sources.versions import replace_table
 
 
 def decoded_raw(spark: SparkSession, root: str) -> DataFrame:
     return MS.decoded_messages(read_table(spark, root, "raw_messages"))
 
 
-def unpack_raw_messages(spark: SparkSession, root: str) -> DataFrame:
-    """One attributed row per array element of every readable raw-topic message."""
+def unpacked(spark: SparkSession, root: str) -> DataFrame:
     return MS.unpack(decoded_raw(spark, root))
 
 
+def unpack_raw_messages(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """One attributed row per array element of every readable raw-topic message.
+
+    Unreadable messages go to the ``quarantine`` table with their sequence number and reason.
+    """
+    decoded = decoded_raw(spark, root)
+    replace_table(MS.quarantine(decoded), quarantine or run_dir(spark, "unreadable-messages"))
+    return MS.unpack(decoded)
+
+
 def raw_message_audit(spark: SparkSession, root: str) -> DataFrame:
     return MS.audit(decoded_raw(spark, root))
 
 
 def pack_messages(spark: SparkSession, root: str) -> DataFrame:
     """Re-pack the unpacked raw-topic rows into size- and time-bounded gzipped bodies."""
-    return MS.pack(unpack_raw_messages(spark, root), ("sequence_number", "line_index"), "enqueued_time")
+    return MS.pack(unpacked(spark, root), ("sequence_number", "line_index"), "enqueued_time")
 
 
 def tagged_posts_export(spark: SparkSession, root: str) -> DataFrame:
@@ -37,12 +47,12 @@ def tagged_posts_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def multi_match_posts(spark: SparkSession, root: str) -> DataFrame:
-    return A.multi_match_posts(unpack_raw_messages(spark, root))
+    return A.multi_match_posts(unpacked(spark, root))
 
 
 def influencer_stream(spark: SparkSession, root: str) -> DataFrame:
     """Rows by verified authors above 10,000 followers: what the influencer stream appends."""
-    return A.influencers(unpack_raw_messages(spark, root))
+    return A.influencers(unpacked(spark, root))
 
 
 def influencer_cards(spark: SparkSession, root: str) -> DataFrame:
@@ -50,11 +60,11 @@ def influencer_cards(spark: SparkSession, root: str) -> DataFrame:
 
 
 def influencer_reach_per_match(spark: SparkSession, root: str) -> DataFrame:
-    return A.influencer_reach(unpack_raw_messages(spark, root))
+    return A.influencer_reach(unpacked(spark, root))
 
 
 def classify_raw_messages(spark: SparkSession, root: str) -> DataFrame:
-    rows = unpack_raw_messages(spark, root)
+    rows = unpacked(spark, root)
     scored = C.with_topic(rows, "full_text", load_lexicons(spark, root))
     return scored.select("sequence_number", "line_index", "element_index", "event_id", "score", "category")
 
@@ -62,8 +72,8 @@ def classify_raw_messages(spark: SparkSession, root: str) -> DataFrame:
 def enrich_messages(spark: SparkSession, root: str) -> DataFrame:
     """Unpacked raw rows with language, topic category and sentiment flags, in the
     processed topic's record layout (counts as strings, match id as ``idEvent``)."""
-    rows = unpack_raw_messages(spark, root)
-    e = C.enrich(rows, load_lexicons(spark, root))
+    rows = unpacked(spark, root)
+    e = C.enrich(rows, load_lexicons(spark, root), saved_sentiment_model(spark, root))
     return e.select(F.col("event_id").alias("idEvent"), "full_text",
                     F.col("retweet_count").cast("string").alias("retweet_count"),
                     F.col("favorite_count").cast("string").alias("favorite_count"),
@@ -72,29 +82,26 @@ def enrich_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def detect_language(spark: SparkSession, root: str) -> DataFrame:
-    rows = unpack_raw_messages(spark, root)
+    rows = unpacked(spark, root)
     return rows.select("sequence_number", "line_index", "element_index", "event_id",
                        C.detect_language(F.col("full_text")).alias("language"))
 
 
 def score_sentiment(spark: SparkSession, root: str) -> DataFrame:
-    """Sentiment of English, on-topic unpacked rows (first annotation only)."""
-    e = C.with_topic(unpack_raw_messages(spark, root), "full_text", load_lexicons(spark, root))
-    e = e.withColumn("language", C.detect_language(F.col("full_text")))
-    gated = e.filter((F.col("language") == "en") & (F.col("category") == "Football"))
-    return gated.select("sequence_number", "line_index", "element_index", "event_id",
-                        C.score_sentiment(F.col("full_text")).alias("sentiment"))
+    """Sentiment of English, on-topic unpacked rows by the stored model."""
+    e = C.with_topic(unpacked(spark, root), "full_text", load_lexicons(spark, root))
+    gated = e.filter((C.detect_language(F.col("full_text")) == "en") & (F.col("category") == "Football"))
+    return C.score_sentiment(gated, saved_sentiment_model(spark, root)).select(
+        "sequence_number", "line_index", "element_index", "event_id", "sentiment")
 
 
 def predict_topic_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Raw-topic rows scored by the trained topic model (the same transform runs on a stream)."""
-    lab = read_table(spark, root, "labelled_posts").filter(
-        (F.col("split") == "train") & F.col("description").isNotNull() & F.col("category").isNotNull())
-    model = M.fit_classifier(M.topic_pipeline(), lab, "category", "predicted", run_dir(spark, "topic-model"))
-    rows = unpack_raw_messages(spark, root).select(
+    """Raw-topic rows scored by the stored topic model (the same transform runs on a stream)."""
+    rows = unpacked(spark, root).select(
         "sequence_number", "line_index", "element_index", "event_id",
         F.coalesce("full_text", F.lit("")).alias("description"))
-    return model.transform(rows).select("sequence_number", "line_index", "element_index", "event_id", "predicted")
+    return saved_topic_model(spark, root).transform(rows).select(
+        "sequence_number", "line_index", "element_index", "event_id", "predicted")
 
 
 TAGGED_POSTS_SQL = """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -30,9 +31,15 @@ def build_session(app_name: str = "matchpulse", master: str | None = None,
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    configure(spark)
     return spark
 
 
+def configure(spark: SparkSession) -> None:
+    """Session settings that results depend on, for sessions made elsewhere: JSON objects may repeat a key."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and intermediate tables.
 
@@ -55,6 +62,11 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
+def store_dir(spark: SparkSession, root: str, name: str) -> str:
+    """The folder that keeps ``name`` between runs for the tables under ``root``."""
+    return f"{shared_dir(spark)}/stored/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:12]}/{name}"
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique sub-folder of the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchpulse.session import configure
+
 FEED_TABLES = (
     "fixture_feed", "team_feed", "team_aliases", "topic_terms", "feed_lines", "seen_ids",
     "raw_messages", "processed_posts", "tagged_messages", "labelled_posts",
@@ -12,4 +14,5 @@ FEED_TABLES = (
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one landed table (``<root>/<name>.parquet``)."""
+    configure(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")

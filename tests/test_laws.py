@@ -57,9 +57,15 @@ def test_ledger_dedupe_is_idempotent(spark, data_root, tmp_path):
     from matchpulse.operators import ledger as L
     lines = spark.read.parquet(f"{data_root}/feed_lines.parquet")
     path = str(tmp_path / "ledger")
-    first = L.dedupe_batch(spark, lines, path, 0).count()
-    assert L.dedupe_batch(spark, lines, path, 0).count() == first
-    assert L.dedupe_batch(spark, lines, path, 1).count() == 0
+
+    def run(batch):
+        fresh = L.dedupe_against(lines, L.read_ledger(spark, path, "feed", batch))
+        rows = fresh.collect()
+        L.append_ids(spark.createDataFrame(rows, fresh.schema), path, "feed", batch)
+        return len(rows)
+
+    first = run(0)
+    assert first > 0 and run(0) == first and run(1) == 0
 
 
 def test_keywords_are_non_empty(spark, data_root):

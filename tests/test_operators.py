@@ -189,3 +189,36 @@ def test_alias_file_numbers_lines_in_order(spark, tmp_path):
     f.write_text("Oak,Acorns\n\nElm, Trees,\n", encoding="utf-8")  # made-up team names
     rows = [(r.line_no, r.line) for r in read_alias_file(spark, str(f)).orderBy("line_no").collect()]
     assert rows == [(1, "Oak,Acorns"), (2, ""), (3, "Elm, Trees,")]
+
+
+def test_json_objects_stand_alone_and_may_repeat_keys(spark):
+    # made-up lines, some deliberately malformed
+    lines = [('{"text":"a"} trailing', "malformed"), ('{"text":"a"}] x', "malformed"), ('{"text":"a"}} x', "malformed"),
+             ('{"text":"a"},{}', "malformed"), ('{"text":"a","text":"b"}', "post"), (' {"text":"a"}\n', "post"),
+             ('{"limit":{}}', "limit"), ("[1]", "malformed"), ("", "blank"), (None, "blank")]
+    df = spark.createDataFrame(lines, "line string, expected string")
+    assert FD.with_post_fields(df).filter("kind <> expected").collect() == []
+
+
+def test_latency_percentiles_are_nearest_rank(spark):
+    created = dt.datetime(2026, 3, 2, 12, 0, 0, tzinfo=UTC)
+    body = json.dumps({"created_at": "Mon Mar 02 12:00:00 +0000 2026"})
+    lags = [1.1, 1.2, 1.2, 1.9, 2.5, 3.0, 3.1, 3.2, 40.0, 41.5]
+    rows = [(body, created + dt.timedelta(seconds=s)) for s in lags] + [("{}", created)]
+    out = S.enqueue_latency(spark.createDataFrame(rows, "full_tweet string, enqueued_time timestamp")).collect()
+    assert [(r.rows, r.measured, r.p50_s, r.p95_s, r.max_s) for r in out] == [(11, 10, 2.5, 41.5, 41.5)]
+
+
+def test_copies_of_a_body_point_to_the_first_across_hours(spark):
+    body, other = (bytearray(gzip.compress(b, mtime=0)) for b in (b"[]", b"{}"))
+    rows = [(5, 1, body), (9, 1, body), (3, 2, body), (7, 4, body), (8, 4, other)]
+    df = spark.createDataFrame([(n, dt.datetime(2026, 3, 2, h, tzinfo=UTC), b) for n, h, b in rows],
+                               "sequence_number long, enqueued_time timestamp, body binary")
+    found = {r.sequence_number: r.duplicate_of for r in MS.audit(MS.decoded_messages(df)).collect()}
+    assert found == {5: None, 9: 5, 3: 5, 7: 3, 8: None}
+
+
+def test_expanded_bodies_keep_what_cannot_be_read(spark):
+    df = spark.createDataFrame([('{"a":1,"b":{"c":"x"}}',), ('{"a":"y"}',), ("oops",)], "body string")
+    out = {(r.a, r.b and r.b.c, r.unreadable_body) for r in MS.expand_json(df, "body").collect()}
+    assert out == {("1", "x", None), ("y", None, None), (None, None, "oops")}

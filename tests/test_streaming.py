@@ -1,11 +1,16 @@
 """Streaming jobs give the batch results over the same landed tables."""
 
+import time
+from collections import Counter
+
+from matchpulse.operators import authors as A
+from matchpulse.operators import messages as MS
+from matchpulse.operators import stats as S
 from matchpulse.plans import dimension, feed, history, stats, topic
 from matchpulse.sources.topics import table_stream
-from matchpulse.operators import messages as MS
 from matchpulse.streaming import jobs as J
+from matchpulse.streaming import pipeline as P
 from tests.compare import spark_rows
-from collections import Counter
 
 
 def same(a, b):
@@ -63,8 +68,32 @@ def test_repeated_lines_stay_separate_posts(spark, small_root, tmp_path):
     dims = [spark.read.parquet(f"{small_root}/{t}.parquet") for t in ("fixture_feed", "team_feed", "team_aliases")]
     J.start_ingest(table_stream(spark, str(tmp_path / "in"), "feed_lines"), lambda: dims, str(tmp_path / "raw"),
                    str(tmp_path / "rejects"), str(tmp_path / "cp")).awaitTermination()
-    bodies = spark.read.parquet(str(tmp_path / "raw")).selectExpr("body", "row_number() OVER (ORDER BY body) AS sequence_number",
-                                                                  "current_timestamp() AS enqueued_time", "0 AS partition_id",
-                                                                  "CAST(null AS map<string,string>) AS properties")
-    rows = MS.unpack(MS.decoded_messages(bodies))
+    rows = MS.unpack(MS.decoded_messages(spark.read.parquet(str(tmp_path / "raw"))))
     assert rows.count() == 2 * feed.ingest_feed(spark, small_root).count()
+
+
+def test_pipeline_stopped_midway_gives_the_batch_rows(spark, small_root, tmp_path):
+    root, work = tmp_path / "in", str(tmp_path / "work")
+    root.mkdir()
+    for name in ("fixture_feed", "team_feed", "team_aliases", "topic_terms", "labelled_posts"):
+        (root / f"{name}.parquet").symlink_to(f"{small_root}/{name}.parquet")
+    spark.read.parquet(f"{small_root}/feed_lines.parquet").repartition(4).write.parquet(str(root / "feed_lines.parquet"))
+    root = str(root)
+
+    first = P.ingest(spark, root, work, max_files=1, trigger={"processingTime": "0 seconds"})
+    while not first.lastProgress and first.isActive:
+        time.sleep(0.1)
+    first.stop()
+    P.enrich(spark, root, work).awaitTermination()
+    P.run_stages(spark, root, work)
+
+    processed = spark.read.parquet(f"{work}/processed_topic")
+    columns = ["idEvent", "full_text", "retweet_count", "favorite_count", "full_tweet"]
+    expected = feed.ingest_feed(spark, root).withColumnRenamed("event_id", "idEvent").selectExpr(
+        "idEvent", "full_text", "CAST(retweet_count AS string) AS retweet_count",
+        "CAST(favorite_count AS string) AS favorite_count", "full_tweet")
+    assert same(processed.select(columns), expected)
+    assert same(spark.read.parquet(f"{work}/archive").select(processed.columns), processed)
+    matches = dimension.current_matches(spark, root)
+    assert same(J.read_match_stats(spark, f"{work}/match_stats", matches), S.match_stats(processed, matches))
+    assert spark.read.parquet(f"{work}/influencers").count() == A.influencers(processed).count()
