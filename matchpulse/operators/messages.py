@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from matchpulse.functions import json as J
 from matchpulse.functions.codec import gunzip_text
-from matchpulse.functions.time import MICROS_PER_HOUR
+from matchpulse.functions.time import MICROS_PER_HOUR, window_end
 
 ELEMENT_SCHEMA = T.StructType([
     T.StructField("full_tweet", T.StringType()),
@@ -158,7 +158,7 @@ def _packer(max_bytes: int, max_micros: int):
     def pack_partition(batches):
         lines: list[str] = []
         times: list = []
-        rows = 0
+        rows, edge = 0, None
         body = b""
         out = []
 
@@ -167,13 +167,14 @@ def _packer(max_bytes: int, max_micros: int):
                 out.append((body, times[0], times[-1], len(lines), rows))
 
         for pdf in batches:
-            for line, t, n in zip(pdf["line"], pdf["t"], pdf["n"]):
+            for line, t, n, now in zip(pdf["line"], pdf["t"], pdf["n"], pdf["edge"]):
                 candidate = gzip.compress(("\n".join(lines + [line]) + "\n").encode("utf-8"), mtime=0)
                 too_late = bool(lines) and (t - times[0]) / pd.Timedelta(microseconds=1) >= max_micros
-                if lines and (too_late or len(candidate) > max_bytes):
+                if lines and (too_late or now != edge or len(candidate) > max_bytes):
                     close()
                     lines, times, rows = [], [], 0
                     candidate = gzip.compress((line + "\n").encode("utf-8"), mtime=0)
+                edge = now
                 lines.append(line)
                 times.append(t)
                 rows += int(n)
@@ -188,14 +189,15 @@ def _packer(max_bytes: int, max_micros: int):
 
 
 def pack(rows: DataFrame, post_keys: tuple, time_col: str, max_bytes: int = 1024,
-         max_seconds: int = 1, partitions: int | None = None) -> DataFrame:
+         max_seconds: int = 1, partitions: int | None = None, window_seconds: int | None = None) -> DataFrame:
     """Batch attributed rows into gzipped bodies, one JSON array line per post.
 
     Posts are range-partitioned and sorted by time, then each partition is cut into
     bodies in order: a body closes when its next post would be ``max_seconds`` or more
     after its first, or would push its compressed size over ``max_bytes`` (a single
     post is always accepted).  A partition boundary also closes a body, so every body
-    holds posts consecutive in time, and no task holds more than one time range.
+    holds posts consecutive in time, and no task holds more than one time range.  With
+    ``window_seconds``, no body holds posts of two time windows of that length.
     """
     n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     elem = F.struct(*[F.col(c) for c in ELEMENT_SCHEMA.fieldNames()])
@@ -203,5 +205,6 @@ def pack(rows: DataFrame, post_keys: tuple, time_col: str, max_bytes: int = 1024
         F.min(time_col).alias("t"),
         F.to_json(F.collect_list(elem)).alias("line"),
         F.count(F.lit(1)).alias("n"))
-    ordered = posts.repartitionByRange(n, "t").sortWithinPartitions("t", "line")
+    edge = F.unix_micros(window_end("t", window_seconds)) if window_seconds else F.lit(0).cast("long")
+    ordered = posts.withColumn("edge", edge).repartitionByRange(n, "t").sortWithinPartitions("t", "line")
     return ordered.mapInPandas(_packer(max_bytes, max_seconds * 1_000_000), PACKED_SCHEMA)

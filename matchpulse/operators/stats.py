@@ -8,7 +8,7 @@ aggregation (late materialisation), keeping the shuffled rows narrow.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchpulse.functions import json as J
@@ -174,6 +174,12 @@ def daily_volume(processed: DataFrame, matches: DataFrame) -> DataFrame:
         F.sum("rts").alias("rts"), F.sum("favs").alias("favorites"))
 
 
+def original_post_id() -> Column:
+    """Id of the post that a row shows: the original of a repost, else the post itself."""
+    return F.coalesce(J.any_at(F.col("_t"), "$.retweeted_status.id_str", "string"),
+                      J.any_at(F.col("_t"), "$.id_str", "string"))
+
+
 def top_reposted(processed: DataFrame, matches: DataFrame, k: int = 10) -> DataFrame:
     """Per match, the ``k`` original posts with the most reposts.
 
@@ -181,9 +187,7 @@ def top_reposted(processed: DataFrame, matches: DataFrame, k: int = 10) -> DataF
     posts, and Spark applies the per-match limit before the window's shuffle.
     """
     rows = tweet(base_rows(processed, matches)).filter(F.col("_t").isNotNull() & F.col("rts").isNotNull())
-    post_id = F.coalesce(J.any_at(F.col("_t"), "$.retweeted_status.id_str", "string"),
-                         J.any_at(F.col("_t"), "$.id_str", "string"))
-    per_post = (rows.withColumn("post_id", post_id).filter(F.col("post_id").isNotNull())
+    per_post = (rows.withColumn("post_id", original_post_id()).filter(F.col("post_id").isNotNull())
                 .groupBy(F.col("idEvent").alias("match_id"), "post_id")
                 .agg(F.max("rts").alias("retweet_count"),
                      F.min_by("full_text", F.struct((-F.col("rts")).alias("r"), "sequence_number")).alias("full_text")))
@@ -193,6 +197,35 @@ def top_reposted(processed: DataFrame, matches: DataFrame, k: int = 10) -> DataF
             .select("match_id", F.col("rank").cast("int"), "post_id", "retweet_count", "full_text"))
 
 
+def original_engagement(processed: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per match: distinct original posts, and the sums of the highest counts that each reached.
+
+    A repost carries the original's running totals, so summing rows would count them again and again.
+    """
+    rows = tweet(base_rows(processed, matches)).withColumn("post_id", original_post_id())
+    per_post = rows.filter(F.col("post_id").isNotNull()).groupBy(F.col("idEvent").alias("match_id"), "post_id").agg(
+        F.max("rts").alias("rts"), F.max("favs").alias("favs"))
+    return per_post.groupBy("match_id").agg(
+        F.count(F.lit(1)).alias("posts"), F.sum("rts").alias("rts"), F.sum("favs").alias("favorites"))
+
+
+def volume_spikes(processed: DataFrame, matches: DataFrame, multiple: float = 3.0, trailing: int = 12) -> DataFrame:
+    """Per match and window with mentions: is it above ``multiple`` times the median of the last ``trailing`` ones?
+
+    Rows are counted per window first, so the ranking window sees at most one row per match and five minutes.
+    """
+    windows = base_rows(processed, matches).groupBy(
+        F.col("idEvent").alias("match_id"), window_end("enqueued_time").alias("WindowEnd")).agg(
+        F.count(F.lit(1)).alias("mentions"))
+    before = Window.partitionBy("match_id").orderBy("WindowEnd").rowsBetween(-trailing, -1)
+    ordered = windows.withColumn("_last", F.array_sort(F.collect_list("mentions").over(before)))
+    n = F.size("_last")
+    middle = [F.get("_last", F.floor(i / 2).cast("int")) for i in (n - 1, n)]
+    return ordered.withColumn("trailing_median", (middle[0] + middle[1]) / 2).select(
+        "match_id", "WindowEnd", "mentions", "trailing_median",
+        F.coalesce(F.col("mentions") > multiple * F.col("trailing_median"), F.lit(False)).alias("is_spike"))
+
+
 def orphan_rows(processed: DataFrame, matches: DataFrame) -> DataFrame:
     ids = matches.select(F.col("idEvent").alias("_mid"))
     rows = on_topic(processed).join(ids, F.col("idEvent") == F.col("_mid"), "left_anti")
@@ -201,26 +234,33 @@ def orphan_rows(processed: DataFrame, matches: DataFrame) -> DataFrame:
                                        F.max("enqueued_time").alias("last_time"))
 
 
-def late_rows(processed: DataFrame, window_seconds: int = 300, delay_seconds: int = 60,
-              bucket_width: int = 1 << 20) -> DataFrame:
-    """Rows arriving after their window closed under a watermark of max time seen minus delay.
+def with_watermark(rows: DataFrame, window_seconds: int = 300, delay_seconds: int = 60,
+                   bucket_width: int = 1 << 20, seen: int | None = None) -> DataFrame:
+    """Add ``window_end``, ``watermark`` (the latest time before a row, minus the delay) and ``is_late``.
 
     The running maximum over sequence order is computed without a single-task window:
     sequence numbers are cut into fixed-width ranges (at most ``bucket_width`` rows each,
     as sequence numbers are unique), each range's maximum is combined into a prefix over
-    the ranges, and a running window inside each range adds the rest.
+    the ranges, and a running window inside each range adds the rest.  ``seen`` is the latest
+    time, in microseconds, of rows that came before all of these.
     """
-    rows = processed.select("sequence_number", "enqueued_time", "idEvent", "category").withColumn(
-        "_b", F.floor(F.col("sequence_number") / F.lit(bucket_width)))
-    per_bucket = rows.groupBy("_b").agg(F.max("enqueued_time").alias("_bmax"))
+    ranged = rows.withColumn("_b", F.floor(F.col("sequence_number") / F.lit(bucket_width)))
+    per_bucket = ranged.groupBy("_b").agg(F.max("enqueued_time").alias("_bmax"))
     prior = per_bucket.select("_b", F.max("_bmax").over(
         Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_prior"))
     local = Window.partitionBy("_b").orderBy("sequence_number").rowsBetween(Window.unboundedPreceding, -1)
-    seen = rows.withColumn("_local", F.max("enqueued_time").over(local)).join(prior, "_b")
-    wm = F.greatest("_prior", "_local") - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(delay_seconds))
-    out = seen.withColumn("watermark", wm).withColumn("window_end", window_end("enqueued_time", window_seconds))
-    return out.filter(F.col("watermark").isNotNull() & (F.col("window_end") <= F.col("watermark"))).select(
-        "sequence_number", "enqueued_time", "idEvent", "category", "window_end", "watermark")
+    timed = ranged.withColumn("_local", F.max("enqueued_time").over(local)).join(prior, "_b")
+    latest = F.greatest("_prior", "_local", F.timestamp_micros(F.lit(seen).cast("long")))
+    delay = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(delay_seconds))
+    return timed.withColumn("watermark", latest - delay).withColumn(
+        "window_end", window_end("enqueued_time", window_seconds)).withColumn(
+        "is_late", F.coalesce(F.col("window_end") <= F.col("watermark"), F.lit(False))).drop("_b", "_local", "_prior")
+
+
+def late_rows(processed: DataFrame) -> DataFrame:
+    """Rows arriving after their window closed under a watermark of max time seen minus delay."""
+    rows = processed.select("sequence_number", "enqueued_time", "idEvent", "category")
+    return with_watermark(rows).filter("is_late").select(*rows.columns, "window_end", "watermark")
 
 
 def enqueue_latency(processed: DataFrame) -> DataFrame:

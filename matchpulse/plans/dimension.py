@@ -7,9 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchpulse.functions.time import utc_date
 from matchpulse.operators import dimension as D
 from matchpulse.session import run_dir
-from matchpulse.sources.files import read_latest_snapshot, write_dimension_snapshot
+from matchpulse.sources.files import (
+    read_all_snapshots, read_csv_table, read_latest_snapshot, write_dimension_snapshot)
 from matchpulse.sources.tables import read_table
 from matchpulse.sources.versions import read_current, replace_table
 
@@ -39,6 +41,27 @@ def build_match_keywords(spark: SparkSession, root: str, store: str | None = Non
                          store or run_dir(spark, "match-keywords"))
 
 
+def publish_snapshot(spark: SparkSession, root: str, day: dt.date, store: str) -> None:
+    """The refresh of one day: the match dimension and its keywords, from what was pulled up to that UTC date."""
+    fixtures, teams = (read_table(spark, root, t).filter(utc_date("pulled_at") <= F.lit(day))
+                       for t in ("fixture_feed", "team_feed"))
+    path = write_dimension_snapshot(D.build_matches(fixtures, teams), f"{store}/matches", day)
+    matches = read_csv_table(spark, path, D.MATCH_COLUMNS)
+    replace_table(D.expand_keywords(matches, parse_team_aliases(spark, root)), f"{store}/keywords/snapshot_date={day}")
+
+
+def publish_dimension_snapshots(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Run the daily refresh for every date with a fixture pull, and return all snapshots as stored.
+
+    Dates are few however many posts there are, and each has its own snapshot and keyword table under ``store``.
+    """
+    store = store or run_dir(spark, "daily-dimension")
+    days = read_table(spark, root, "fixture_feed").select(utc_date("pulled_at").alias("day")).distinct().orderBy("day")
+    for row in days.collect():
+        publish_snapshot(spark, root, row.day, store)
+    return read_all_snapshots(spark, f"{store}/matches", D.MATCH_COLUMNS)
+
+
 def match_search_queries(spark: SparkSession, root: str) -> DataFrame:
     return current_matches(spark, root).select("idEvent", D.search_query(F.col("keywords")).alias("query"))
 
@@ -106,3 +129,18 @@ FROM team_feed GROUP BY idTeam
 """
 
 LEXICON_SQL = "SELECT lexicon, term FROM topic_terms WHERE term IS NOT NULL"
+
+# Each day's dimension from what had been pulled by then.
+DAILY_SNAPSHOTS_SQL = """
+WITH d AS (SELECT DISTINCT CAST(pulled_at AS DATE) AS snapshot_date FROM fixture_feed),
+f AS (SELECT d.snapshot_date, x.* FROM d JOIN fixture_feed x ON CAST(x.pulled_at AS DATE) <= d.snapshot_date
+      QUALIFY row_number() OVER (PARTITION BY d.snapshot_date, idEvent ORDER BY pulled_at DESC) = 1),
+t AS (SELECT d.snapshot_date, x.* FROM d JOIN team_feed x ON CAST(x.pulled_at AS DATE) <= d.snapshot_date
+      QUALIFY row_number() OVER (PARTITION BY d.snapshot_date, idTeam ORDER BY pulled_at DESC) = 1)
+SELECT f.snapshot_date, f.idEvent, f.strEvent, f.dateEvent, h.strStadium, f.strThumb, f.strReferee,
+       f.idHomeTeam, h.strTeam AS homeTeamName, h.strTeamBadge AS homeTeamBadge,
+       f.idAwayTeam, a.strTeam AS awayTeamName, a.strTeamBadge AS awayTeamBadge,
+       concat_ws(',', f.strEvent, h.strStadium, f.strReferee, h.strTeam, a.strTeam) AS keywords
+FROM f JOIN t h ON f.idHomeTeam = h.idTeam AND f.snapshot_date = h.snapshot_date
+JOIN t a ON f.idAwayTeam = a.idTeam AND f.snapshot_date = a.snapshot_date
+"""

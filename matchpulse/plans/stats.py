@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from matchpulse.functions import json as J
 from matchpulse.functions.time import window_end
 from matchpulse.operators import stats as S
+from matchpulse.operators.authors import shared_authors
 from matchpulse.plans.dimension import current_matches
+from matchpulse.session import run_dir
 from matchpulse.sources.tables import read_table
+from matchpulse.sources.topics import table_stream
+from matchpulse.streaming.jobs import start_closed_match_stats
 
 
 def _processed(spark, root):
@@ -67,6 +71,32 @@ def enqueue_latency_report(spark: SparkSession, root: str) -> DataFrame:
     return S.enqueue_latency(_processed(spark, root))
 
 
+def original_post_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Engagement per match in which each original post counts once."""
+    return S.original_engagement(_processed(spark, root), current_matches(spark, root))
+
+
+def post_volume_spikes(spark: SparkSession, root: str) -> DataFrame:
+    """Windows whose mentions exceed three times the match's trailing median."""
+    return S.volume_spikes(_processed(spark, root), current_matches(spark, root))
+
+
+def author_match_graph(spark: SparkSession, root: str) -> DataFrame:
+    """How many authors each pair of matches shares."""
+    return shared_authors(S.base_rows(_processed(spark, root), current_matches(spark, root)))
+
+
+def closed_match_stats(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Statistics of closed windows as a stream appends them, with one row for each row that came too late.
+
+    ``work`` keeps the stream's state between runs; without it, each run starts afresh.
+    """
+    work = work or run_dir(spark, "closed-windows")
+    start_closed_match_stats(table_stream(spark, root, "processed_posts"), lambda: current_matches(spark, root),
+                             f"{work}/stats", f"{work}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{work}/stats/closed").drop("batch_id")
+
+
 def approx_distinct_authors(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct authors per match and window (HyperLogLog sketches of 2^14 registers)."""
     rows = S.base_rows(_processed(spark, root), current_matches(spark, root))
@@ -88,7 +118,6 @@ def approx_follower_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-
 def _with_dim(sql: str) -> str:
     from matchpulse.plans.dimension import MATCH_DIMENSION_SQL
     return f"WITH m AS ({MATCH_DIMENSION_SQL}),\n" + sql
@@ -161,3 +190,36 @@ WITH o AS (
   FROM processed_posts)
 SELECT * FROM o WHERE watermark IS NOT NULL AND window_end <= watermark
 """
+
+# Posts, not rows, carry engagement here: reposts repeat the original's running totals.
+ORIGINAL_ENGAGEMENT_SQL = _with_dim("""
+b AS (
+  SELECT idEvent AS match_id, coalesce(full_tweet ->> '$.retweeted_status.id_str', full_tweet ->> '$.id_str') AS post_id,
+         CASE WHEN regexp_matches(retweet_count, '^\\s*[0-9]+\\s*$') THEN TRY_CAST(trim(retweet_count) AS BIGINT) END AS rts,
+         CASE WHEN regexp_matches(favorite_count, '^\\s*[0-9]+\\s*$') THEN TRY_CAST(trim(favorite_count) AS BIGINT) END AS favs
+  FROM processed_posts
+  WHERE category = 'Football' AND idEvent IN (SELECT idEvent FROM m) AND json_valid(full_tweet)),
+p AS (SELECT match_id, post_id, max(rts) AS rts, max(favs) AS favs FROM b WHERE post_id IS NOT NULL GROUP BY ALL)
+SELECT match_id, count(*) AS posts, CAST(sum(rts) AS BIGINT) AS rts, CAST(sum(favs) AS BIGINT) AS favorites
+FROM p GROUP BY match_id
+""")
+
+VOLUME_SPIKES_SQL = _with_dim("""
+w AS (
+  SELECT idEvent AS match_id, make_timestamp(((epoch_us(enqueued_time) - 1) // 300000000 + 1) * 300000000) AS WindowEnd,
+         count(*) AS mentions
+  FROM processed_posts WHERE category = 'Football' AND idEvent IN (SELECT idEvent FROM m) GROUP BY ALL),
+t AS (
+  SELECT *, median(mentions) OVER (PARTITION BY match_id ORDER BY WindowEnd
+                                   ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING) AS trailing_median
+  FROM w)
+SELECT *, coalesce(mentions > 3 * trailing_median, false) AS is_spike FROM t
+""")
+
+SHARED_AUTHORS_SQL = _with_dim("""
+a AS (
+  SELECT DISTINCT idEvent, full_tweet ->> '$.user.id_str' AS author FROM processed_posts
+  WHERE category = 'Football' AND idEvent IN (SELECT idEvent FROM m) AND json_valid(full_tweet))
+SELECT x.idEvent AS match_a, y.idEvent AS match_b, count(*) AS shared_authors
+FROM a x JOIN a y ON x.author = y.author AND x.idEvent < y.idEvent GROUP BY ALL
+""")

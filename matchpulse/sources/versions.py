@@ -26,12 +26,15 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     fs.create(mark, True).close()
 
 
-def _numbers(spark: SparkSession, path: str) -> list[int]:
+def folder_names(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of what lies in a folder and begins with ``prefix``, sorted."""
     fs, base = _file_system(spark, path)
-    if not fs.exists(base):
-        return []
-    names = [s.getPath().getName() for s in fs.listStatus(base)]
-    return sorted(int(n.removeprefix("version=")) for n in names if n.startswith("version="))
+    names = [s.getPath().getName() for s in fs.listStatus(base)] if fs.exists(base) else []
+    return sorted(n for n in names if n.startswith(prefix))
+
+
+def _numbers(spark: SparkSession, path: str) -> list[int]:
+    return sorted(int(n.removeprefix("version=")) for n in folder_names(spark, path, "version="))
 
 
 def current_version(spark: SparkSession, path: str) -> str | None:

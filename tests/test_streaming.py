@@ -3,7 +3,11 @@
 import time
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from matchpulse.operators import authors as A
+from matchpulse.operators import classify as C
+from matchpulse.operators import feed as FD
 from matchpulse.operators import messages as MS
 from matchpulse.operators import stats as S
 from matchpulse.plans import dimension, feed, history, stats, topic
@@ -97,3 +101,39 @@ def test_pipeline_stopped_midway_gives_the_batch_rows(spark, small_root, tmp_pat
     matches = dimension.current_matches(spark, root)
     assert same(J.read_match_stats(spark, f"{work}/match_stats", matches), S.match_stats(processed, matches))
     assert spark.read.parquet(f"{work}/influencers").count() == A.influencers(processed).count()
+
+
+def test_closed_windows_do_not_depend_on_batches(spark, small_root, tmp_path):
+    table = spark.read.parquet(f"{small_root}/processed_posts.parquet").orderBy("sequence_number")
+    whole = stats.closed_match_stats(spark, small_root)
+    landed, work, rows = tmp_path / "in", str(tmp_path / "work"), table.collect()
+    landed.mkdir()
+    for name in ("fixture_feed", "team_feed"):
+        (landed / f"{name}.parquet").symlink_to(f"{small_root}/{name}.parquet")
+    for k in range(0, len(rows), len(rows) // 3 + 1):  # each part lands after the stream has read the one before
+        spark.createDataFrame(rows[k:k + len(rows) // 3 + 1], table.schema).coalesce(1).write.mode("append").parquet(
+            str(landed / "processed_posts.parquet"))
+        parts = stats.closed_match_stats(spark, str(landed), work)
+    assert same(parts, whole)
+
+    late = stats.late_rows_report(spark, small_root)
+    matches = dimension.current_matches(spark, small_root)
+    on_time = S.match_stats(table.join(late, "sequence_number", "left_anti"), matches)
+    end = table.selectExpr("max(enqueued_time) - INTERVAL 1 MINUTE").first()[0]
+    closed = whole.filter("late_sequence_number IS NULL").drop("late_sequence_number")
+    assert closed.count() and same(closed, on_time.filter(F.col("WindowEnd") <= F.lit(end)))
+    counted = S.base_rows(table, matches).join(late, "sequence_number", "left_semi")
+    assert same(whole.filter("late_sequence_number IS NOT NULL").select("late_sequence_number", "match_mentions"),
+                counted.selectExpr("sequence_number AS late_sequence_number", "1L AS match_mentions"))
+
+
+def test_replayed_feed_gives_the_statistics_of_its_rows(spark, small_root):
+    dims = [spark.read.parquet(f"{small_root}/{t}.parquet") for t in ("fixture_feed", "team_feed", "team_aliases")]
+    posts = FD.attributed_posts(spark.read.parquet(f"{small_root}/feed_lines.parquet"), *dims).filter("is_post").select(
+        F.explode("match_ids").alias("idEvent"), "full_text", "received_at", "retweet_count", "favorite_count")
+    rows = C.with_topic(posts, "full_text", dimension.load_lexicons(spark, small_root)).selectExpr(
+        "*", "received_at AS enqueued_time", "0 AS positive", "0 AS neutral", "0 AS negative")
+    flags = ["match_positive_count", "match_neutral_count", "match_negative_count"]
+    got = history.replay_feed_to_stats(spark, small_root)
+    assert got.columns == list(S.STATS_COLUMNS) and got.count()
+    assert same(got.drop(*flags), S.match_stats(rows, dimension.current_matches(spark, small_root)).drop(*flags))
