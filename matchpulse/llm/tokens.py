@@ -19,14 +19,16 @@ def default_vocabulary() -> str:
 def vocabulary(path: str) -> str:
     """The file's content, to be sent to the executors, who may not see the path."""
     with open(path, encoding="utf-8") as file:
-        return json.dumps({k: v for k, v in json.load(file)["model"].items() if k == "vocab"})
+        content = json.load(file)
+    return json.dumps({"vocab": content["model"]["vocab"],
+                       "added": {t["content"]: t["id"] for t in content.get("added_tokens") or ()}})
 
 
 class Encoder:
     """Ids of a tokenizer file's byte-level BPE model, built once in each Python worker.
 
     Merging by the ranks in the vocabulary gives the same ids as the file's own merge list, several times faster.
-    Strings of special tokens in a text are ordinary text.
+    The file's added tokens, such as an end-of-text marker, are one id each wherever a text contains them.
     """
 
     def __init__(self, content: str):
@@ -41,8 +43,8 @@ class Encoder:
             plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
             other = [b for b in range(256) if b not in plain]
             byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
-            vocab = json.loads(self.content)["vocab"]
-            ranks = {bytes(byte[c] for c in t): i for t, i in vocab.items() if all(c in byte for c in t)
-                     and not (t.startswith("<|") and t.endswith("|>"))}
-            self.model = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        return np.array(self.model.encode_ordinary(text or ""), dtype="<u4")
+            content = json.loads(self.content)
+            vocab, added = content["vocab"], content["added"]
+            ranks = {bytes(byte[c] for c in t): i for t, i in vocab.items() if all(c in byte for c in t) and t not in added}
+            self.model = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
+        return np.array(self.model.encode(text or "", allowed_special="all"), dtype="<u4")

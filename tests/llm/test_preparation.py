@@ -73,6 +73,15 @@ def test_packing_restores_every_document(docs):
         assert at <= 256
 
 
+def test_added_tokens_are_one_id():
+    path = tokens.default_vocabulary()
+    encode, model = tokens.Encoder(tokens.vocabulary(path)), Tokenizer.from_file(path)
+    # Made up for the test: texts that quote the end-of-text marker.
+    for text in ("<|endoftext|>", "one <|endoftext|> two<|endoftext|><|endoftext|>\n three", "<|endoftext| >", "<|>"):
+        assert encode(text).tolist() == model.encode(text, add_special_tokens=False).ids
+    assert encode("a<|endoftext|>b").tolist().count(50256) == 1
+
+
 def test_histogram_is_used_up():
     histogram = np.random.default_rng(1).integers(0, 500, packing.BINS + 1)
     histogram[0] = 0
