@@ -4,12 +4,14 @@ For each language, a suffix automaton holds every substring of a sample of label
 is cut greedily into the longest phrases that the automaton knows; the language that needs the
 fewest phrases, each weighted by the log of its sample's length, is the answer.  The automata of all
 languages make one transition table, so a batch of texts is parsed against all of them at once, one
-character a step.
+symbol a step.  Scripts with thousands of letters would make that table too wide, so rare letters are spelled with
+three symbols each.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +24,8 @@ from matchpulse.llm.common import arrow_rows, stored
 LETTER = re.compile(r"[^\W\d_]")
 UNDETERMINED = "und"
 STRETCH = 4096
+#: So many of the samples' most frequent letters are one symbol each; every other one is written as three.
+COMMON = 160
 
 
 def labelled_sample(docs: DataFrame, lang: str, text_col: str, id_col: str, rows: int = 120,
@@ -81,15 +85,21 @@ class CrossParser:
         return {"sample": self.sample, "table": None}  # the automata are built where they are used
 
     def _build(self) -> None:
-        letters = sorted({c for t in self.sample.values() for c in t.lower() if LETTER.match(c)})
-        self.codes = np.ones(0x110000, dtype=np.uint8)  # 1: a letter of no sample, which ends a phrase
-        self.codes[[i for i in range(0x3000) if not LETTER.match(chr(i))]] = 0  # 0: anything between words
-        for i, c in enumerate(letters[:250]):
-            self.codes[ord(c)] = i + 2
-        self.width, tables, self.roots, self.cost = len(letters[:250]) + 2, [], [], []
+        seen = Counter(c for t in self.sample.values() for c in t.lower() if LETTER.match(c))
+        letters = sorted(seen, key=lambda c: (-seen[c], c))
+        self.codes = np.zeros(0x110000, dtype=np.int32)  # 0: anything between words
+        self.codes[[m.start() for m in LETTER.finditer("".join(map(chr, range(0x110000))))]] = 1  # in no sample: ends a phrase
+        self.codes[[ord(c) for c in letters]] = np.arange(len(letters)) + 2
+        own, rare = min(len(letters), COMMON) + 2, np.arange(max(0, len(letters) - COMMON))
+        base = next(b for b in range(len(rare) + 1) if b ** 3 >= len(rare))
+        self.spelling = np.full((len(letters) + 2, 3 if base else 1), -1, dtype=np.int32)
+        self.spelling[:own, 0] = np.arange(own)
+        for i in range(3 if base else 0):  # each place has symbols of its own
+            self.spelling[own:, i] = own + i * base + rare // base ** (2 - i) % base
+        self.width, tables, self.roots, self.cost = own + 3 * base, [], [], []
         for text in self.sample.values():
             codes, base = self._encode(text), sum(map(len, tables))
-            own = _automaton(codes.tolist(), self.width)
+            own = _automaton(self._spelled(codes).tolist(), self.width)
             # Where no phrase goes on, ~state says that a new one began with this character.
             fresh = np.where(own[0] >= 0, own[0] + base, base)
             tables.append(np.where(own >= 0, own + base, ~fresh[None, :]).astype(np.int32))
@@ -101,6 +111,10 @@ class CrossParser:
         codes = self.codes[np.frombuffer(text.lower().encode("utf-32-le", "replace"), dtype=np.uint32)]
         return codes[(codes > 0) | np.concatenate([[True], codes[:-1] > 0])]  # one gap between words
 
+    def _spelled(self, codes: np.ndarray) -> np.ndarray:
+        symbols = self.spelling[codes]
+        return symbols[symbols >= 0]
+
     def entropies(self, texts: list[str]) -> np.ndarray:
         """Bits per character of each text under each language.
 
@@ -109,7 +123,7 @@ class CrossParser:
         if self.table is None:
             self._build()
         encoded = [self._encode(t) for t in texts]
-        parts = [(i, c[k:k + STRETCH]) for i, c in enumerate(encoded) for k in range(0, len(c), STRETCH)]
+        parts = [(i, self._spelled(c[k:k + STRETCH])) for i, c in enumerate(encoded) for k in range(0, len(c), STRETCH)]
         parts.sort(key=lambda p: -len(p[1]))
         phrases = np.zeros((len(texts), len(self.roots)))
         for k in range(0, len(parts), 2048):

@@ -1,6 +1,7 @@
 """Mixing, sharding, packing, fingerprints, URL filters and language identification."""
 
 import os
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -134,6 +135,18 @@ def test_automaton_finds_the_longest_phrases():
                 assert (state >= 0) == (piece in text)
 
 
+def test_scripts_of_many_letters():
+    # Made up for the test: three languages that use different letters of one large script, and an alphabet.
+    han = [chr(0x4E00 + i) for i in range(6000)]
+    parts = {"aa": han[300::2], "bb": han[301::2], "cc": han[:300], "dd": "abcdefghijklmnopqrstuvwxyz"}
+    text = {name: "".join(random.Random(name).choices(letters, k=9000)) for name, letters in parts.items()}
+    parser = language.CrossParser({name: t[:8000] for name, t in text.items()})
+    held_out = [t[8000:] for t in text.values()]
+    assert [name for name, _ in parser.predict(held_out)] == list(parts)
+    assert len({tuple(parser.spelling[parser.codes[ord(c)]]) for c in set(text["aa"][:8000])}) == len(set(text["aa"][:8000]))
+    assert parser.width < 300
+
+
 def test_texts_without_letters_are_undetermined(docs):
     sample = {"xx": sentence(90, 200), "yy": "quyz wexq " * 90}
     got = {r.doc_id: r.lang_pred for r in language.identify(clashing(docs), sample).collect()}
