@@ -18,6 +18,8 @@ WINDOW = 2048
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents in no language: those without text or without a letter."""
     sample = language.labelled_sample(docs, "lang", "text", "doc_id")
+    if not sample:  # no labels to tell languages apart by
+        return language.with_letters(docs)
     judged = language.identify(docs, sample)
     return judged.filter(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
 

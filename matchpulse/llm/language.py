@@ -35,7 +35,7 @@ def labelled_sample(docs: DataFrame, lang: str, text_col: str, id_col: str, rows
     The rows are those with the smallest hashes, so the sample is spread over the corpus and is the same in
     every run.  It doesn't grow with the corpus.
     """
-    labelled = docs.filter(F.col(lang).isNotNull() & (F.length(text_col) > 0))
+    labelled = docs.filter((F.col(lang) != UNDETERMINED) & (F.length(text_col) > 0))
     luck = F.pmod(F.xxhash64(id_col), F.lit(1 << 40)) / F.lit(float(1 << 40))
     counts = labelled.groupBy(F.col(lang).alias("_lang")).agg(F.count("*").alias("_n"))
     some = labelled.join(F.broadcast(counts), F.col(lang) == F.col("_lang")).filter(luck * F.col("_n") < 2 * rows)
@@ -158,6 +158,16 @@ class CrossParser:
         return out
 
 
+def with_letters(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows whose text has a letter, in whatever language."""
+    @F.pandas_udf("boolean")
+    def lettered(texts: pd.Series) -> pd.Series:
+        return pd.Series([bool(t and LETTER.search(t)) for t in texts], dtype=bool)
+
+    with arrow_rows(docs, 1000):
+        return stored(docs.filter(lettered(text_col)), "texts-with-letters")
+
+
 def identify(docs: DataFrame, sample: dict[str, str], text_col: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score`` to each row, judging its whole text.
 

@@ -147,6 +147,13 @@ def test_scripts_of_many_letters():
     assert parser.width < 300
 
 
+def test_unlabelled_documents_are_kept(spark, docs):
+    lettered = {i for i, t in texts_of(docs).items() if any(c.isalpha() for c in t)}
+    for label in (None, "und"):
+        kept = corpus_pipeline.keep_known_languages(spark, docs.withColumn("lang", F.lit(label).cast("string")), "")
+        assert {r.doc_id for r in kept.collect()} == lettered and kept.columns == docs.columns
+
+
 def test_texts_without_letters_are_undetermined(docs):
     sample = {"xx": sentence(90, 200), "yy": "quyz wexq " * 90}
     got = {r.doc_id: r.lang_pred for r in language.identify(clashing(docs), sample).collect()}
