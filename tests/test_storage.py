@@ -2,6 +2,7 @@
 
 import datetime as dt
 from collections import Counter
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -109,3 +110,11 @@ def test_unreadable_messages_are_stored_with_their_reason(spark, data_root, tmp_
     audit = topic.raw_message_audit(spark, data_root).filter("status <> 'ok'")
     bad = read_current(spark, str(tmp_path / "bad")).filter("reason IS NOT NULL")
     assert {r.sequence_number for r in bad.collect()} == {r.sequence_number for r in audit.collect()}
+
+
+def test_snapshot_is_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(40).selectExpr("cast(id AS string) AS match_id", "'a, b' AS keywords").repartition(4)
+    path = write_dimension_snapshot(rows, str(tmp_path), dt.date(2024, 1, 1))
+    assert len(list(Path(path.removeprefix("file:")).glob("part-*"))) == 4
+    back = read_latest_snapshot(spark, str(tmp_path), ("match_id", "keywords"))
+    assert sorted(back.collect()) == sorted(rows.collect())
