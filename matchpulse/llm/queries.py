@@ -10,7 +10,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchpulse.llm import exact, imatch, language, mixing, packing, passages, shards, simhash, substrings, tokens, urls
+from matchpulse.llm import (
+    collocations, exact, imatch, language, mixing, packing, passages, shards, simhash, substrings, tokens, transducer, urls)
 from matchpulse.llm.blocks import pair_with_next
 from matchpulse.llm.common import arrow_rows, stored, word_count
 
@@ -125,3 +126,19 @@ def near_duplicate_passages(spark: SparkSession, root: str) -> DataFrame:
     found = passages.similar_passages(_table(spark, root, "documents").select("doc_id", "text"))
     return found.select("doc_id", F.col("other").alias("other_id"), F.col("start").alias("start_word"),
                         F.col("end").alias("end_word"), F.col("other_start").alias("other_start_word"), "similarity")
+
+
+def mine_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words most belong together."""
+    phrases = collocations.count_phrases(_table(spark, root, "documents").select("lang", "text"))
+    return collocations.collocations(phrases)
+
+
+def count_tokens(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """How many tokens of a word-level vocabulary each document has, and whether they exceed a window of 2048."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    counted = transducer.count_tokens(docs, transducer.word_vocabulary(vocabulary or transducer.default_word_vocabulary()))
+    with arrow_rows(docs, 500):
+        return stored(counted.select(
+            "doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"), "n_tokens",
+            (F.col("n_tokens") > 2048).alias("over_limit")), "token-counts")
