@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import sys
+import types
+from collections.abc import Callable, Hashable, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,6 +27,17 @@ def stored(df: DataFrame, name: str, codec: str = "snappy") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def kept_by_worker(key: Hashable, make: Callable):
+    """What ``make`` returns, made once in each Python worker and kept for its later tasks.
+
+    Code that is shipped with tasks gets new module variables each time, so these can't keep anything.
+    """
+    kept = sys.modules.setdefault("_kept_by_worker", types.ModuleType("_kept_by_worker"))
+    if getattr(kept, "key", None) != key:  # one at a time, so that memory stays bounded
+        kept.key, kept.value = key, make()
+    return kept.value
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z only.  ``lower`` does just that, and faster, where all characters are ASCII."""
     return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import unicodedata
 from collections.abc import Iterator
 
@@ -26,6 +25,8 @@ from tokenizers import Regex
 from tokenizers.normalizers import NFC, Lowercase
 from tokenizers.pre_tokenizers import Split
 
+from matchpulse.llm.common import kept_by_worker
+
 LETTER, NUMBER, SPACE, OTHER = range(4)
 LAST = 256  # marks the last byte of a word
 CHUNK, LEAD = 256, 32
@@ -48,8 +49,8 @@ def default_word_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def character_kinds() -> tuple[np.ndarray, re.Pattern]:
-    """Letter, number, white space or other, for each code point; a pattern for those that Python doesn't know.
+def character_kinds() -> tuple[np.ndarray, np.ndarray]:
+    """Letter, number, white space or other, for each code point, and whether Python doesn't know it.
 
     Python's character tables may be older than the tokenizer library's, which then decides.
     """
@@ -58,22 +59,24 @@ def character_kinds() -> tuple[np.ndarray, re.Pattern]:
     kinds[np.char.startswith(names, "L")] = LETTER
     kinds[np.char.startswith(names, "N")] = NUMBER
     kinds[[c for c in range(0x3100) if regex.match(r"\p{White_Space}", chr(c))]] = SPACE
-    new = np.flatnonzero(names == "Cn")
-    starts = np.flatnonzero(np.diff(new, prepend=-2) != 1)
-    unknown = "".join(f"{chr(new[a])}-{chr(new[b - 1])}" for a, b in zip(starts, [*starts[1:], len(new)], strict=True))
-    new = new[new < 0x40000]
+    unknown = names == "Cn"
+    new = np.flatnonzero(unknown[:0x40000])
     points = "".join(map(chr, new.tolist()))
     for kind, pattern in ((LETTER, r"[^\p{L}]+"), (NUMBER, r"[^\p{N}]+")):
         for _, (a, b) in Split(Regex(pattern), "removed").pre_tokenize_str(points):
             kinds[new[a:b]] = kind
-    return kinds, re.compile(f"[{unknown}]")
+    return kinds, unknown
+
+
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4")
 
 
-def normalised(text: str, unknown: re.Pattern) -> str:
+def normalised(text: str, unknown: np.ndarray) -> str:
     """Composed characters in lower case, each by itself (a final sigma is no special case)."""
     if text.isascii():
         return text.lower()
-    if unknown.search(text):
+    if unknown[code_points(text)].any():
         return Lowercase().normalize_str(NFC().normalize_str(text))
     return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
@@ -83,7 +86,7 @@ def word_symbols(text: str, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     Words are runs of letters, single numbers, runs of other characters, and English endings such as 's.
     """
-    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4")
+    codes = code_points(text)
     kind = kinds[codes]
     before = np.concatenate([[SPACE], kind[:-1]]) if len(kind) else kind
     start = (kind != before) | (kind == NUMBER)
@@ -113,12 +116,6 @@ class Transducer:
     """Token counts of symbol sequences; built once in each Python worker."""
 
     def __init__(self, content: str):
-        self.content, self.ranks = content, None
-
-    def __getstate__(self):
-        return {"content": self.content, "ranks": None}
-
-    def _load(self) -> None:
         # The file writes each byte as one character: printable ones as they are, the others from 256 on.
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         other = [b for b in range(256) if b not in plain]
@@ -130,7 +127,7 @@ class Transducer:
             return out if body == token else out[:-1] + chr(ord(out[-1]) + LAST)
 
         self.kinds, self.unknown = character_kinds()
-        content = json.loads(self.content)
+        content = json.loads(content)
         self.ranks = {(symbols(a), symbols(b)): i for i, (a, b) in enumerate(content["merges"])}
         self.known = {a + b for a, b in self.ranks} | {chr(c) for c in range(2 * LAST)}
         self.beginnings = {t[:i] for t in self.known for i in range(1, len(t))}
@@ -239,8 +236,6 @@ class Transducer:
 
     def count(self, texts: list[str]) -> np.ndarray:
         """The number of tokens of each text."""
-        if self.ranks is None:
-            self._load()
         total, parts, owner = np.zeros(len(texts), dtype=np.int64), [], []
         for i, text in enumerate(texts):
             if "<" in text and (marks := self.added.findall(text)):
@@ -275,10 +270,9 @@ def count_tokens(docs: DataFrame, vocabulary: str, text_col: str = "text", count
     Null and empty texts have none.  The vocabulary's added tokens, such as an end-of-text marker, count one each where
     a text contains them.  All other columns stay; one named ``count_col`` is replaced.  Rows don't move between tasks.
     """
-    model = Transducer(vocabulary)
-
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        model = kept_by_worker(("transducer", vocabulary), lambda: Transducer(vocabulary))
         for texts in batches:
             counts, held, owner, size = np.zeros(len(texts), dtype=np.int64), [], [], 0
             for i, text in enumerate(texts):
