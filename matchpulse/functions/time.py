@@ -13,8 +13,8 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
-# Layout of a post's created_at, e.g. "Sun Mar 15 21:04:09 +0000 2026"; the weekday is
-# checked by shape and the rest parsed, as Spark's parser does not accept day names.
+# Layout of a post's created_at after the weekday, e.g. "Sun Mar 15 21:04:09 +0000 2026".  Spark's parser doesn't accept
+# day names, so these are checked apart.
 CREATED_AT_PATTERN = "MMM dd HH:mm:ss Z yyyy"
 
 
@@ -53,7 +53,7 @@ def window_end(ts: Column | str, seconds: int = 300) -> Column:
 def parse_created_at(text: Column | str) -> Column:
     """Instant of a ``EEE MMM dd HH:mm:ss Z yyyy`` string in UTC; null when unreadable."""
     c = _col(text)
-    shaped = c.rlike(r"^[A-Z][a-z]{2} [A-Z][a-z]{2} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}$")
+    shaped = c.rlike(r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) [A-Z][a-z]{2} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}$")
     return F.when(shaped, F.try_to_timestamp(F.substring(c, 5, 1000), F.lit(CREATED_AT_PATTERN)))
 
 

@@ -20,6 +20,11 @@ MATCH_COLUMNS = ("idEvent", "strEvent", "dateEvent", "strStadium", "strThumb", "
                  "awayTeamBadge", "keywords")
 
 
+def with_absent(df: DataFrame, *columns: str) -> DataFrame:
+    """The given columns; those that a feed doesn't have are null."""
+    return df.select(*(c if c in df.columns else F.lit(None).cast("string").alias(c) for c in columns))
+
+
 def latest_per_key(df: DataFrame, key: str, order_col: str = "pulled_at") -> DataFrame:
     """Each key's row from its latest ``order_col``.
 
@@ -68,9 +73,9 @@ def join_teams(fixtures: DataFrame, teams: DataFrame) -> DataFrame:
 def build_matches(fixture_feed: DataFrame, team_feed: DataFrame) -> DataFrame:
     """The current match dimension: every fixture ever listed, from its latest pull,
     joined to each team's latest pull."""
-    fixtures = latest_per_key(fixture_feed.select("idEvent", "strEvent", "dateEvent", "strThumb", "strReferee",
+    fixtures = latest_per_key(with_absent(fixture_feed, "idEvent", "strEvent", "dateEvent", "strThumb", "strReferee",
                                                   "idHomeTeam", "idAwayTeam", "pulled_at"), "idEvent")
-    teams = latest_per_key(team_feed.select("idTeam", "strTeam", "strTeamBadge", "strStadium", "pulled_at"),
+    teams = latest_per_key(with_absent(team_feed, "idTeam", "strTeam", "strTeamBadge", "strStadium", "pulled_at"),
                            "idTeam")
     return join_teams(fixtures, teams).select(*MATCH_COLUMNS)
 

@@ -35,20 +35,21 @@ TAGGED_BODY_SCHEMA = "full_text string, retweet_count bigint, favorite_count big
 def decoded_messages(messages: DataFrame) -> DataFrame:
     """Add ``lines`` (non-blank body lines, each with its parse) and ``status``.
 
-    ``status`` is ``bad_gzip`` when the body does not fully unzip as UTF-8, ``bad_json``
-    when a non-blank line is not a JSON array of objects or an object, else ``ok``.
+    ``status`` is ``bad_gzip`` when the body does not fully unzip, ``bad_json`` when it isn't UTF-8 or a non-blank
+    line is not a JSON array or object, else ``ok``.  An array's elements that aren't objects have only null fields.
     """
     g = messages.withColumn("_g", gunzip_text(F.col("body")))
     lines = F.filter(F.split(F.col("_g.text"), "\n", -1), lambda l: ~l.rlike(r"^\s*$"))
     parsed = F.transform(lines, lambda l: F.struct(
         l.alias("line"),
         F.when(J.parse(l).isNotNull() & F.regexp_replace(l, r"^\s+", "").rlike(r"^[\[{]"),
-               F.from_json(l, LINE_SCHEMA)).alias("elements")))
+               F.coalesce(F.from_json(l, LINE_SCHEMA), F.transform(
+                   F.from_json(l, "array<string>"), lambda e: F.from_json(e, ELEMENT_SCHEMA)))).alias("elements")))
     with_lines = g.withColumn("lines", parsed)
     bad_line = F.exists("lines", lambda x: x["elements"].isNull())
     return with_lines.withColumn(
-        "status", F.when(F.col("_g.error").isNotNull(), F.lit("bad_gzip"))
-        .when(bad_line, F.lit("bad_json")).otherwise(F.lit("ok"))).withColumn(
+        "status", F.when(F.col("_g.error") != "bad_utf8", F.lit("bad_gzip"))
+        .when(F.col("_g.error").isNotNull() | bad_line, F.lit("bad_json")).otherwise(F.lit("ok"))).withColumn(
         "reason", F.coalesce(F.col("_g.error"), F.when(bad_line, F.lit("bad_json")))).drop("_g")
 
 

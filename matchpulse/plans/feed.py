@@ -7,7 +7,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchpulse.functions.time import MICROS_PER_DAY, ceil_to
 from matchpulse.operators import feed as FD
 from matchpulse.operators import ledger as L
 from matchpulse.operators import recency as R
@@ -71,15 +70,17 @@ def filter_recent(spark: SparkSession, root: str) -> DataFrame:
 def load_increment(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Posts accepted by the daily runs since the high-water mark under ``store``, which then moves on.
 
-    Without a stored mark all days are loaded.  The mark is written after the posts, so a run that is lost repeats.
+    The mark is the latest time at which a line read so far was received, so lines that land later on the same day are
+    loaded by the next run.  Without a stored mark all days are loaded.  The mark is written after the posts, so a run
+    that is lost repeats.
     """
     store = store or run_dir(spark, "daily-load")
     lines = read_table(spark, root, "feed_lines")
     mark = read_current(spark, f"{store}/mark")
     if mark is not None:
-        lines = lines.filter(F.col("received_at") > F.lit(mark.first()["run_at"]))
+        lines = lines.filter(F.col("received_at") > F.lit(mark.first()["received_at"]))
     accepted = replace_table(R.daily_increments(lines), f"{store}/posts")
-    last = lines.agg(F.max(ceil_to("received_at", MICROS_PER_DAY)).alias("run_at")).filter("run_at IS NOT NULL")
+    last = lines.agg(F.max("received_at").alias("received_at")).filter("received_at IS NOT NULL")
     if not last.isEmpty():
         replace_table(last, f"{store}/mark")
     return accepted
