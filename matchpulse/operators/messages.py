@@ -29,7 +29,8 @@ ELEMENT_SCHEMA = T.StructType([
     T.StructField("favorite_count", T.LongType()),
 ])
 LINE_SCHEMA = T.ArrayType(ELEMENT_SCHEMA)
-TAGGED_BODY_SCHEMA = "full_text string, retweet_count bigint, favorite_count bigint"
+TAGGED_SCHEMA = ("sequence_number bigint, property_key string, event_id string, full_text string, retweet_count bigint, "
+                 "favorite_count bigint")
 
 
 def decoded_messages(messages: DataFrame) -> DataFrame:
@@ -136,13 +137,13 @@ def tagged_posts(messages: DataFrame) -> DataFrame:
 def published(packed: DataFrame, batch_id: int) -> DataFrame:
     """Packed bodies as topic messages: sequence number, partition and enqueue time beside each body.
 
-    The number is made of the batch, the partition (14 bits) and the place in it (26 bits).  A message is enqueued
+    The number is made of the batch (21 bits), the partition (20 bits) and the place in it (22 bits).  A message is enqueued
     when its last post arrives.
     """
     partition = F.spark_partition_id()
-    place = F.monotonically_increasing_id().bitwiseAND((1 << 26) - 1)
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 22) - 1)
     return packed.select(
-        (F.lit(batch_id << 40) + partition.cast("long") * (1 << 26) + place).alias("sequence_number"),
+        (F.lit(batch_id << 42) + partition.cast("long") * (1 << 22) + place).alias("sequence_number"),
         partition.alias("partition_id"), F.col("last_time").alias("enqueued_time"), "body")
 
 

@@ -11,8 +11,11 @@ from matchpulse.operators import messages as MS
 from matchpulse.plans.dimension import load_lexicons
 from matchpulse.plans.text import saved_sentiment_model, saved_topic_model
 from matchpulse.session import run_dir
+from matchpulse.sources.files import EXACT_CSV
 from matchpulse.sources.tables import read_table
-from matchpulse.sources.versions import replace_table
+from matchpulse.sources.topics import land_messages, last_sequence_number, topic_stream
+from matchpulse.sources.versions import folder_names, replace_table
+from matchpulse.streaming.jobs import start_tagged_export
 
 
 def decoded_raw(spark: SparkSession, root: str) -> DataFrame:
@@ -42,8 +45,18 @@ def pack_messages(spark: SparkSession, root: str) -> DataFrame:
     return MS.pack(unpacked(spark, root), ("sequence_number", "line_index"), "enqueued_time")
 
 
-def tagged_posts_export(spark: SparkSession, root: str) -> DataFrame:
-    return MS.tagged_posts(read_table(spark, root, "tagged_messages"))
+def tagged_posts_export(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Rows of the older producer's messages, appended as headered CSV files by a stream of up to 100 messages a batch.
+
+    With ``work``, a later run lands and exports only messages after those of the runs before.
+    """
+    work, messages = work or run_dir(spark, "tagged-posts"), read_table(spark, root, "tagged_messages")
+    topic, schema = f"{work}/topic", messages.schema
+    if folder_names(spark, topic, "part-"):
+        messages = messages.filter(F.col("sequence_number") > last_sequence_number(spark, topic, schema))
+    land_messages(messages, topic)
+    start_tagged_export(topic_stream(spark, topic, schema, f"{work}/start"), f"{work}/rows", f"{work}/checkpoint").awaitTermination()
+    return spark.read.schema(MS.TAGGED_SCHEMA).options(**{**EXACT_CSV, "emptyValue": ""}).csv(f"{work}/rows")
 
 
 def multi_match_posts(spark: SparkSession, root: str) -> DataFrame:

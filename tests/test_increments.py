@@ -11,7 +11,9 @@ from matchpulse.operators import dimension as D
 from matchpulse.operators import feed as FD
 from matchpulse.operators import ledger as L
 from matchpulse.operators import messages as MS
-from matchpulse.plans import feed
+from matchpulse.plans import feed, topic
+from matchpulse.sources.topics import land_messages, topic_stream
+from matchpulse.streaming.jobs import start_append
 
 KEYWORDS = "kw string, idEvent string, valid_from timestamp, valid_to timestamp"
 
@@ -81,3 +83,28 @@ def test_matches_without_a_column_have_nulls(spark, small_root):
     fixtures, teams = (spark.read.parquet(f"{small_root}/{t}.parquet") for t in ("fixture_feed", "team_feed"))
     matches = D.build_matches(fixtures.drop("strReferee"), teams.drop("strTeamBadge"))
     assert matches.count() and not matches.filter(F.coalesce("strReferee", "homeTeamBadge").isNotNull()).count()
+
+
+def test_topic_batches_are_capped_and_begin_where_told(spark, tmp_path):
+    path, schema = str(tmp_path / "topic"), "sequence_number long, body string"
+
+    def messages(a, b):
+        return spark.range(a, b).selectExpr("id AS sequence_number", "'x' AS body").repartition(3)
+
+    def read(name, start):
+        stream = topic_stream(spark, path, schema, str(tmp_path / name / "start"), start)
+        query = start_append(stream, str(tmp_path / name / "out"), str(tmp_path / name / "checkpoint"))
+        query.awaitTermination()
+        assert all(p["numInputRows"] <= 100 for p in query.recentProgress)
+        return sorted(r.sequence_number for r in spark.read.schema(schema).parquet(str(tmp_path / name / "out")).collect())
+
+    land_messages(messages(0, 250), path)
+    assert read("all", "earliest") == list(range(250)) and read("some", 199) == list(range(200, 250))
+    assert read("end", "latest") == []
+    land_messages(messages(250, 260), path)
+    assert read("end", "latest") == list(range(250, 260)) and read("all", "earliest") == list(range(260))
+
+
+def test_tagged_posts_are_exported_once(spark, small_root, tmp_path):
+    first = topic.tagged_posts_export(spark, small_root, str(tmp_path / "work")).count()
+    assert first and topic.tagged_posts_export(spark, small_root, str(tmp_path / "work")).count() == first
