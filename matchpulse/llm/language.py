@@ -10,18 +10,18 @@ three symbols each.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchpulse.llm.common import arrow_rows, stored
 
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 UNDETERMINED = "und"
 STRETCH = 4096
 #: So many of the samples' most frequent letters are one symbol each; every other one is written as three.

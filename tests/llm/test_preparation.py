@@ -161,6 +161,11 @@ def test_texts_without_letters_are_undetermined(docs):
     assert {i for i, p in got.items() if p == "und"} == {i for i, t in texts.items() if not any(c.isalpha() for c in t)}
 
 
+def test_fractions_and_powers_are_no_letters(spark):
+    rows = spark.createDataFrame([(1, "½ ² ٣"), (2, "½ é")], "doc_id long, text string")
+    assert [r.doc_id for r in language.with_letters(rows).collect()] == [2]
+
+
 def test_pipeline_on_odd_and_empty_tables(spark, docs):
     for table in (docs, spark.createDataFrame([], SCHEMA)):
         step = table
@@ -168,3 +173,13 @@ def test_pipeline_on_odd_and_empty_tables(spark, docs):
             step = stage(spark, step, "")
             assert step.columns == table.columns
         assert (corpus_pipeline.STAGES[-1][1](spark, step, "").count() > 0) == (table is docs)
+
+
+def test_pipeline_keeps_columns_named_like_its_own(spark, docs):
+    wide = clashing(docs).selectExpr("*", "doc_id AS _id", "'x' AS _copies", "'y' AS `a.b`")
+    step = wide
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        step = stage(spark, step, "")
+    rows = step.collect()
+    assert step.columns == wide.columns and rows
+    assert all(r.score == r.text_sha256 == r.lang_pred == "extra" and r._id == r.doc_id and r["a.b"] == "y" for r in rows)
