@@ -1,19 +1,21 @@
 """Mining phrases whose words occur together far more often than apart, with exact counts.
 
 Each task counts windows of up to five words in a HAT-trie (Askitis and Sinha, 2007): a shallow trie over
-word ids whose leaves are hash containers, each of which bursts into a trie node once it is large.  When the trie is full,
-its largest subtrees leave as sorted runs.  Spark deals the runs to partitions by the first three words, where they
+word ids whose leaves are hash containers.  Rare first words share a container; when it is large it bursts, and frequent
+ones get subtrees of their own.  When the trie is full, its largest subtrees leave as sorted runs.  Spark deals the runs to partitions by the first three words, where they
 are merged.  A phrase's count is the sum over all windows that begin with it.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +23,8 @@ from matchpulse.llm.columns import equal_spans, from_planes, pair_names, planes
 from matchpulse.llm.common import LOWER, UPPER, arrow_rows, stored
 
 LONGEST = 5
-BURST, FULL, MOST_WORDS = 1 << 12, 600_000, 1 << 18
+BURST, FULL, MOST_WORDS = 1 << 16, 600_000, 1 << 18
+ID_BITS = 21  # a trie is emptied long before it has so many ids
 BREAK = b"."
 _BREAKS = ".,;:!?\n\x0b\x0c\r"
 _TRANSLATE = bytes.maketrans((UPPER + _BREAKS).encode(), LOWER.encode() + BREAK * len(_BREAKS))
@@ -32,80 +35,87 @@ def words_of(text: str) -> list[bytes]:
     return text.encode().translate(_TRANSLATE).replace(BREAK, b" . ").split()
 
 
+def numbered(first: bytes) -> defaultdict:
+    """A dict that gives each new word the next number, ``first`` having 0."""
+    ids = defaultdict(count().__next__)
+    ids[first]
+    return ids
+
+
+def ids_of(words: Iterable[bytes], ids: defaultdict, size: int) -> np.ndarray:
+    return np.fromiter(map(ids.__getitem__, words), np.int64, size)
+
+
+def _packed(windows: np.ndarray) -> list[bytes]:
+    return np.ascontiguousarray(windows, dtype=">u4").view(f"V{4 * windows.shape[1]}").ravel().tolist()
+
+
 class PhraseTrie:
-    """Counts of word windows; an inner node maps a word id to a child, a leaf maps packed remaining ids to a count."""
+    """Counts of word windows.  ``subtrees`` maps frequent first words to the counts of what follows; the others share."""
 
     def __init__(self):
-        self.root: dict = {}
-        self.ids: dict[bytes, int] = {BREAK: 0}
-        self.size = 0
+        self.ids = numbered(BREAK)
+        self.subtrees: defaultdict[int, Counter] = defaultdict(Counter)
+        self.shared: Counter = Counter()
+        self.bursts_at = BURST
+
+    @property
+    def size(self) -> int:
+        return len(self.shared) + sum(map(len, self.subtrees.values()))
 
     def add(self, words: list[bytes]) -> None:
         """Count the window that starts at each word and ends after five words or at the next break."""
-        ids = self.ids
-        found = np.zeros(len(words) + LONGEST, dtype=">u4")
-        found[:len(words)] = np.fromiter((ids.setdefault(w, len(ids)) for w in words), np.int64, len(words))
+        found = np.zeros(len(words) + LONGEST, dtype=np.int64)
+        found[:len(words)] = ids_of(words, self.ids, len(words))
         windows, unbroken = np.zeros((len(words), LONGEST), dtype=">u4"), np.ones(len(words), dtype=bool)
         for k in range(LONGEST):
             unbroken &= found[k:k + len(words)] != 0
             windows[unbroken, k] = found[k:k + len(words)][unbroken]
-        self._insert(self.root, windows[windows[:, 0] != 0])
-
-    def _insert(self, node: dict, windows: np.ndarray) -> None:
-        order = np.argsort(windows[:, 0], kind="stable")
-        first = windows[order, 0].astype(np.int64)
-        rest = np.ascontiguousarray(windows[order, 1:])
-        packed = rest.view(f"V{4 * rest.shape[1]}").ravel().tolist()
-        starts, ends = equal_spans(first)
-        for word, a, b in zip(first[starts].tolist(), starts.tolist(), ends.tolist(), strict=True):
-            child = node.get(word)
-            if child is None:
-                child = node[word] = Counter()
-            if isinstance(child, Counter):
-                before = len(child)
-                child.update(packed[a:b])
-                self.size += len(child) - before
-                if len(child) > BURST and rest.shape[1] > 2:
-                    node[word] = self._burst(child)
+        own = np.zeros(len(self.ids), dtype=bool)
+        own[list(self.subtrees)] = True
+        first = found[:len(words)]
+        self.shared.update(_packed(windows[(first != 0) & ~own[first]]))
+        rows = np.flatnonzero(own[first])
+        rows = rows[np.argsort(first[rows], kind="stable")]
+        rest = _packed(windows[rows, 1:])
+        for a, b in zip(*equal_spans(first[rows]), strict=True):
+            self.subtrees[int(first[rows[a]])].update(rest[a:b])
+        if len(self.shared) > self.bursts_at:
+            self._burst()
+
+    def _burst(self) -> None:
+        """Give the first words that fill much of the shared container subtrees of their own."""
+        first = np.frombuffer(b"".join(self.shared), dtype=">u4").reshape(-1, LONGEST)[:, 0].astype(np.int64)
+        often = np.bincount(first) > BURST // 64
+        kept: Counter = Counter()
+        for (key, n), word in zip(self.shared.items(), first.tolist(), strict=True):
+            if often[word]:
+                self.subtrees[word][key[4:]] = n
             else:
-                self._insert(child, rest[a:b])
-
-    @staticmethod
-    def _burst(container: Counter) -> dict:
-        node: dict = {}
-        for key, n in container.items():
-            node.setdefault(int.from_bytes(key[:4]), Counter())[key[4:]] = n
-        return node
-
-    def _entries(self, node, prefix: tuple[int, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        if isinstance(node, Counter):
-            width = LONGEST - len(prefix)
-            out = np.empty((len(node), LONGEST), dtype=np.int64)
-            out[:, :len(prefix)] = prefix
-            out[:, len(prefix):] = np.frombuffer(b"".join(node), dtype=">u4").reshape(-1, width)
-            yield out, np.fromiter(node.values(), np.int64, len(node))
-        else:
-            for word, child in node.items():
-                yield from self._entries(child, (*prefix, word))
+                kept[key] = n
+        self.shared, self.bursts_at = kept, len(kept) + BURST
 
     def spill(self, keep: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """Take out the largest subtrees until at most ``keep`` entries are left, as one sorted run."""
-        sizes = {w: self._size(n) for w, n in self.root.items()}
-        windows, counts = [], []
-        for word in sorted(sizes, key=sizes.get, reverse=True):
+        windows, counts = [np.zeros((0, LONGEST), np.int64)], [np.zeros(0, np.int64)]
+        for word in sorted([None, *self.subtrees], key=lambda w: len(self.shared if w is None else self.subtrees[w]), reverse=True):
             if self.size <= keep:
                 break
-            for w, n in self._entries(self.root.pop(word), (word,)):
-                windows.append(w)
-                counts.append(n)
-            self.size -= sizes[word]
-        windows, counts = np.concatenate([np.zeros((0, LONGEST), np.int64), *windows]), np.concatenate([np.zeros(0, np.int64), *counts])
-        order = np.lexsort(windows.T[::-1])
+            if word is None:
+                found, prefix = self.shared, []
+                self.shared, self.bursts_at = Counter(), BURST
+            else:
+                found, prefix = self.subtrees.pop(word), [word]
+            part = np.empty((len(found), LONGEST), dtype=np.int64)
+            part[:, :len(prefix)] = prefix
+            part[:, len(prefix):] = np.frombuffer(b"".join(found), dtype=">u4").reshape(len(found), -1)
+            windows.append(part)
+            counts.append(np.fromiter(found.values(), np.int64, len(found)))
+        windows, counts = np.concatenate(windows), np.concatenate(counts)
+        a, b, c, d, e = windows.T
+        order = np.lexsort((d << ID_BITS | e, a << 2 * ID_BITS | b << ID_BITS | c))
         return windows[order], counts[order]
 
-    def _size(self, node) -> int:
-        return len(node) if isinstance(node, Counter) else sum(map(self._size, node.values()))
-
 
 def with_short_phrases(windows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Single words and pairs with their sums, then all windows of three words or more.
@@ -128,39 +138,44 @@ def with_short_phrases(windows: np.ndarray, counts: np.ndarray) -> tuple[np.ndar
 def _count_windows(groups: int):
     def dealt(lang: str, trie: PhraseTrie, keep: int) -> Iterator[pd.DataFrame]:
         windows, counts = with_short_phrases(*trie.spill(keep))
-        names = list(trie.ids)
+        names = np.array(list(trie.ids), dtype=object)
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, names), np.uint64, len(names))
         hashes[0] = 0
         name = pair_names(pair_names(hashes[windows[:, 0]], hashes[windows[:, 1]]), hashes[windows[:, 2]])
         to = ((name >> np.uint64(32)) % np.uint64(groups)).astype(np.int64)
-        order = np.argsort(to, kind="stable")
+        order, packer = np.argsort(to, kind="stable"), zstandard.ZstdCompressor(level=1)
         out = []
         for a, b in zip(*equal_spans(to[order]), strict=True):
             rows = order[a:b]
             used, local = np.unique(windows[rows], return_inverse=True)
             if len(used) and used[0] != 0:
                 used, local = np.append(0, used), local + 1
-            out.append((lang, to[rows[0]], b" ".join(names[i] for i in used[1:]),
-                        planes(np.ascontiguousarray(local.reshape(-1).astype("<u4"))), planes(counts[rows].astype("<i8"))))
+            parts = (b" ".join(names[used[1:]].tolist()), planes(np.ascontiguousarray(local.reshape(-1).astype("<u4"))),
+                     planes(counts[rows].astype("<i8")))
+            out.append((lang, to[rows[0]], *map(packer.compress, parts)))
         yield pd.DataFrame(out, columns=["lang", "to", "words", "windows", "counts"])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tries: dict[str, PhraseTrie] = {}
+        tries: defaultdict[str, PhraseTrie] = defaultdict(PhraseTrie)
+
+        def add(lang: str, words: list[bytes]) -> Iterator[pd.DataFrame]:
+            tries[lang].add(words)
+            if sum(t.size for t in tries.values()) > FULL:
+                largest = max(tries, key=lambda name: tries[name].size)
+                yield from dealt(largest, tries[largest], tries[largest].size // 4)
+                if len(tries[largest].ids) > MOST_WORDS:  # the ids go too
+                    yield from dealt(largest, tries.pop(largest), 0)
+
         for rows in batches:
             for lang, texts in rows.groupby("lang")["text"]:
-                trie, held = tries.setdefault(lang, PhraseTrie()), []
+                held: list[bytes] = []
                 for text in texts:
                     held += words_of(text)
                     held.append(BREAK)
                     if len(held) > 200_000:
-                        trie.add(held)
+                        yield from add(lang, held)
                         held = []
-                trie.add(held)
-            while sum(t.size for t in tries.values()) > FULL:
-                lang = max(tries, key=lambda name: tries[name].size)
-                yield from dealt(lang, tries[lang], tries[lang].size // 4)
-                if len(tries[lang].ids) > MOST_WORDS:  # the ids go too
-                    yield from dealt(lang, tries.pop(lang), 0)
+                yield from add(lang, held)
         for lang, trie in tries.items():
             yield from dealt(lang, trie, 0)
 
@@ -169,10 +184,12 @@ def _count_windows(groups: int):
 
 def _merge_runs(least: int):
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        ids: dict[bytes, int] = {b"": 0}
-        windows, counts = [], []
-        for words, local, n in zip(rows["words"], rows["windows"], rows["counts"], strict=True):
-            to = np.fromiter((ids.setdefault(w, len(ids)) for w in [b"", *bytes(words).split(b" ")]), np.int64)
+        ids = numbered(b"")
+        windows, counts, packer = [], [], zstandard.ZstdDecompressor()
+        for row in zip(rows["words"], rows["windows"], rows["counts"], strict=True):
+            words, local, n = (packer.decompress(bytes(part)) for part in row)
+            known = [b"", *words.split(b" ")]
+            to = ids_of(known, ids, len(known))
             windows.append(to[from_planes(local, "<u4")].reshape(-1, LONGEST))
             counts.append(from_planes(n, "<i8"))
         windows, counts = np.concatenate(windows), np.concatenate(counts)
