@@ -1,5 +1,11 @@
 """Physical plan checks: pushdown, pruning, broadcast of dimension joins, no Python."""
 
+import gzip
+
+import pandas as pd
+
+from matchpulse.functions import codec
+from matchpulse.operators.messages import decoded_messages, unpack
 from matchpulse.plans import stats
 
 
@@ -16,3 +22,17 @@ def test_flagship_plan(spark, data_root):
     assert "EvalPython" not in plan
     assert "EqualTo(category,Football)" in plan
     assert "full_tweet" not in plan.split("ReadSchema: struct<")[1].split(">")[0]
+
+
+def test_message_bodies_are_unzipped_once_and_in_slices(spark):
+    # Made-up messages whose texts are together larger than what goes back to Spark at once.
+    line = '[{"event_id": "1", "full_text": "' + "x" * 300_000 + '"}]'
+    rows = [(i, gzip.compress(line.encode()) if i % 10 else b"no gzip") for i in range(40)]
+    messages = spark.createDataFrame(rows, "sequence_number long, body binary").coalesce(1)
+    unpacked = unpack(decoded_messages(messages), ("sequence_number",)).filter("event_id = '1'")
+    plan = unpacked._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    assert {r.sequence_number for r in unpacked.collect()} == {i for i in range(40) if i % 10}
+    # The slices that a worker sends back, as the function itself yields them.
+    slices = list(codec._gunzip.func(iter([pd.Series([body for _, body in rows])])))
+    assert sum(map(len, slices)) == 40 and max(map(len, slices)) < 20
