@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +15,9 @@ from matchpulse.plans.text import saved_sentiment_model, saved_topic_model
 from matchpulse.session import run_dir
 from matchpulse.sources.files import EXACT_CSV
 from matchpulse.sources.tables import read_table
-from matchpulse.sources.topics import land_messages, last_sequence_number, topic_stream
-from matchpulse.sources.versions import folder_names, replace_table
-from matchpulse.streaming.jobs import start_tagged_export
+from matchpulse.sources.topics import land_partitions, last_sequence_number, topic_partitions, topic_stream
+from matchpulse.sources.versions import replace_table
+from matchpulse.streaming.jobs import finish, start_tagged_export
 
 
 def decoded_raw(spark: SparkSession, root: str) -> DataFrame:
@@ -46,17 +48,23 @@ def pack_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tagged_posts_export(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Rows of the older producer's messages, appended as headered CSV files by a stream of up to 100 messages a batch.
+    """Rows of the older producer's messages, appended as headered CSV files by streams of up to 100 messages a batch.
 
-    With ``work``, a later run lands and exports only messages after those of the runs before.
+    Each partition of the topic has its own stream and folder of files.  With ``work``, a later run lands and exports only
+    messages after those of the runs before.
     """
     work, messages = work or run_dir(spark, "tagged-posts"), read_table(spark, root, "tagged_messages")
     topic, schema = f"{work}/topic", messages.schema
-    if folder_names(spark, topic, "part-"):
+    if topic_partitions(spark, topic):
         messages = messages.filter(F.col("sequence_number") > last_sequence_number(spark, topic, schema))
-    land_messages(messages, topic)
-    start_tagged_export(topic_stream(spark, topic, schema, f"{work}/start"), f"{work}/rows", f"{work}/checkpoint").awaitTermination()
-    return spark.read.schema(MS.TAGGED_SCHEMA).options(**{**EXACT_CSV, "emptyValue": ""}).csv(f"{work}/rows")
+    land_partitions(messages, topic)
+    names = topic_partitions(spark, topic)
+    finish(start_tagged_export(topic_stream(spark, f"{topic}/{name}", schema, f"{work}/start"),
+                               f"{work}/rows/{name}", f"{work}/checkpoint/{name}") for name in names)
+    # Folders are read one by one, as only then Spark leaves out files of unfinished batches.
+    read = spark.read.schema(MS.TAGGED_SCHEMA).options(**{**EXACT_CSV, "emptyValue": ""})
+    return reduce(DataFrame.unionByName, (read.csv(f"{work}/rows/{name}") for name in names),
+                  spark.createDataFrame([], MS.TAGGED_SCHEMA))
 
 
 def multi_match_posts(spark: SparkSession, root: str) -> DataFrame:

@@ -108,3 +108,23 @@ def test_topic_batches_are_capped_and_begin_where_told(spark, tmp_path):
 def test_tagged_posts_are_exported_once(spark, small_root, tmp_path):
     first = topic.tagged_posts_export(spark, small_root, str(tmp_path / "work")).count()
     assert first and topic.tagged_posts_export(spark, small_root, str(tmp_path / "work")).count() == first
+
+
+def test_a_topic_is_exported_by_streams_side_by_side(spark, tmp_path):
+    schema = "sequence_number long, enqueued_time timestamp, properties map<string,string>, body binary"
+
+    def land(first, last):  # messages made up for the test
+        rows = [(i, at(1), {"match": f"M{i}"}, bytearray(b'{"retweet_count": 1}')) for i in range(first, last)]
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(str(tmp_path / "tagged_messages.parquet"))
+
+    def export():
+        return sorted(r.event_id for r in topic.tagged_posts_export(spark, str(tmp_path), str(tmp_path / "work")).collect())
+
+    def batches():
+        return [len(list(folder.glob("[0-9]*"))) for folder in (tmp_path / "work" / "checkpoint").glob("*/commits")]
+
+    land(0, 1000)
+    assert export() == sorted(f"M{i}" for i in range(1000))
+    assert len(batches()) > 1 and max(batches()) < 10 <= sum(batches())
+    land(1000, 1010)
+    assert export() == sorted(f"M{i}" for i in range(1010))
