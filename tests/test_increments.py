@@ -3,9 +3,13 @@
 import datetime as dt
 import gzip
 import json
+import os
+from itertools import product
 
+import pandas as pd
 from pyspark.sql import functions as F
 
+from matchpulse.functions.matching import keyword_finder, match_finder
 from matchpulse.functions.time import parse_created_at
 from matchpulse.operators import dimension as D
 from matchpulse.operators import feed as FD
@@ -65,6 +69,42 @@ def test_keywords_with_quotes_match_and_posts_are_not_shuffled(spark):
     assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_keywords_within_one_another_are_all_found(spark):
+    terms = ["a", "ab", "abab", "ababab", "ababac", "abababababab", "b", "bac", "bacb", "c" * 7, "c" * 9]
+    texts = ["".join(t) for t in product("abc", repeat=7)] + ["ab" * 6, "c" * 8, "x" + "c" * 9, "", None]
+    find = keyword_finder(spark.createDataFrame([(t,) for t in terms], "kw string"))
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select("text", find(F.col("text")).alias("found")).collect()
+    assert len(found) == len(texts)
+    assert all(r.found == (None if r.text is None else [t for t in terms if t in r.text]) for r in found)
+
+
+def test_intervals_of_a_keyword_that_meet_are_joined(spark):
+    spans = [(1, 3), (3, 5), (4, 6), (8, 9), (9, None)]
+    keywords = spark.createDataFrame([("oak", "m1", at(a), b and at(b)) for a, b in spans] + [("oaks", "m2", at(2), at(4))], KEYWORDS)
+    lines = spark.createDataFrame([(at(h), "the oaks") for h in range(12)], "received_at timestamp, line string")
+    found = [r.match_ids for r in FD.attribute_lines(lines, keywords).orderBy("received_at").collect()]
+    assert found == [["m1"] * (1 <= h < 6 or h >= 8) + ["m2"] * (2 <= h < 4) for h in range(12)]
+
+
+def test_many_keywords_take_little_memory_in_a_worker(spark):
+    def measured(n):
+        keywords = spark.range(n).selectExpr("concat('club ', sha2(string(id), 256)) AS kw", "string(id) AS idEvent",
+                                             "timestamp'2026-03-01' AS valid_from", "timestamp(null) AS valid_to")
+        find = match_finder(keywords)
+
+        @F.pandas_udf("long")
+        def memory(found: pd.Series) -> pd.Series:
+            with open("/proc/self/statm") as sizes:
+                return pd.Series([int(sizes.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")] * len(found))
+
+        posts = keywords.limit(1).coalesce(1).select(find(F.col("kw"), F.lit(at(1))).alias("found"))
+        row = posts.select("found", memory("found").alias("bytes")).first()
+        assert len(row.found) == 1
+        return row.bytes
+
+    assert measured(50_000) - measured(10) < 50_000 * 1000
+
+
 def test_only_real_weekdays_are_read(spark):
     days = spark.createDataFrame([("Tue Mar 03 09:00:00 +0000 2026",), ("Xyz Mar 03 09:00:00 +0000 2026",)], "c string")
     assert [r[0] for r in days.select(parse_created_at("c").isNotNull()).collect()] == [True, False]
